@@ -1,0 +1,28 @@
+"""Join helpers: broadcast a side only after its size has been checked.
+
+A lookup table or a per-group summary is usually small, but nothing in the
+data guarantees it. ``join_small`` counts the candidate side first (a cheap
+aggregate over an already-small input) and broadcasts only under the limit;
+beyond it the join is left to the planner, where AQE's skew handling splits
+hot keys.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows up to which a lookup or summary side is broadcast to every task.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def maybe_broadcast(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``small`` wrapped in a broadcast hint when it holds at most ``max_rows`` rows."""
+    if small.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(small)
+    return small
+
+
+def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
+               max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    return big.join(maybe_broadcast(small, max_rows), on, how)
