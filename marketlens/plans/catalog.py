@@ -6,6 +6,8 @@ returns a DataFrame; jobs that store a table return the stored copy.
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -159,3 +161,91 @@ def chunked_export(spark: SparkSession, data_dir: str) -> DataFrame:
     chunked = chunk_ids(processed, 1000)
     stored = export_chunks(spark, chunked)
     return stored.select("_row_id", "chunk_id")
+
+
+# Reference SQL (DuckDB dialect, tables as views under their own names) that
+# states independently what the jobs above return; tests compare the two.
+PROCESSED_CATALOG_CTE = (Path(__file__).with_name("catalog_reference.sql")).read_text()
+
+PROCESSED_CATALOG_SQL = PROCESSED_CATALOG_CTE + "SELECT * FROM processed"
+
+INSTALLS_SQL = PROCESSED_CATALOG_CTE + "SELECT _row_id, installs_n AS installs FROM numbers"
+
+PRICE_SQL = PROCESSED_CATALOG_CTE + "SELECT _row_id, price_n AS price FROM numbers"
+
+PERMISSIONS_SQL = PROCESSED_CATALOG_CTE + "SELECT _row_id, permissions_l AS permissions FROM numbers"
+
+DESCRIPTION_METRICS_SQL = PROCESSED_CATALOG_CTE + (
+    "SELECT _row_id, description_length, description_word_count FROM featured")
+
+KEYWORD_FLAGS_SQL = PROCESSED_CATALOG_CTE + (
+    "SELECT _row_id, desc_has_best, desc_has_top, desc_has_premium, desc_has_pro, desc_has_free, "
+    "desc_has_easy, desc_has_simple, desc_has_fast, desc_has_secure, desc_has_offline, "
+    "desc_has_online, desc_has_new, desc_has_updated FROM featured")
+
+NORMALIZED_CATEGORICALS_SQL = PROCESSED_CATALOG_CTE + (
+    "SELECT _row_id, category, content_rating FROM featured")
+
+RULE_FLAGS_SQL = PROCESSED_CATALOG_CTE + (
+    "SELECT _row_id, has_inapp, is_game, is_family_friendly, is_highly_rated FROM featured")
+
+POPULAR_FLAG_SQL = PROCESSED_CATALOG_CTE + "SELECT _row_id, installs, is_popular FROM featured"
+
+SIZE_FEATURES_SQL = PROCESSED_CATALOG_CTE + "SELECT _row_id, size_mb, is_large_app FROM featured"
+
+PERMISSION_FEATURES_SQL = PROCESSED_CATALOG_CTE + (
+    "SELECT _row_id, permission_count, has_sensitive_permissions FROM featured")
+
+POPULARITY_CLASS_SQL = PROCESSED_CATALOG_CTE + (
+    "SELECT _row_id, installs, popularity_class FROM featured")
+
+CUSTOM_FEATURES_SQL = PROCESSED_CATALOG_CTE + (
+    "SELECT _row_id, (price > 10 AND rating > 4) AS is_premium, "
+    "CASE WHEN installs = 0 THEN 0.0 ELSE rating_count / installs END AS engagement_score "
+    "FROM processed")
+
+DEDUP_LISTINGS_SQL = (
+    "SELECT listing_id AS _row_id, app_id FROM app_listings "
+    "QUALIFY row_number() OVER (PARTITION BY app_id ORDER BY listing_id) = 1")
+
+HASH_COLUMNS_SQL = (
+    "SELECT listing_id AS _row_id, md5(app_id) AS md5, sha1(app_id) AS sha1, "
+    "sha256(app_id) AS sha256 FROM app_listings")
+
+SAFE_RATIO_SQL = PROCESSED_CATALOG_CTE + (
+    "SELECT _row_id, "
+    "CASE WHEN installs = 0 THEN 0.0 ELSE rating_count / installs END AS reviews_per_install, "
+    "CASE WHEN size_mb IS NULL OR size_mb = 0 OR isnan(size_mb) THEN 0.0 ELSE price / size_mb END "
+    "AS price_per_mb FROM processed")
+
+SPLIT_ASSIGNMENT_CTE = PROCESSED_CATALOG_CTE.rstrip().rstrip(")") + (
+    "), split_u AS (SELECT *, CAST(('0x' || substr(md5(coalesce(app_id, 'nan') || '_42'), 1, 8)) "
+    "AS UBIGINT) / 4294967296.0 AS _u FROM processed), "
+    "assigned AS (SELECT *, CASE WHEN _u < 0.7 THEN 'train' WHEN _u < 0.85 THEN 'valid' "
+    "ELSE 'test' END AS split FROM split_u) ")
+
+CATALOG_SPLIT_SQL = SPLIT_ASSIGNMENT_CTE + "SELECT _row_id, app_id, split FROM assigned"
+
+SPLIT_MEMBERSHIP_SQL = SPLIT_ASSIGNMENT_CTE + (
+    "SELECT _row_id, app_id FROM processed p WHERE EXISTS (SELECT 1 FROM assigned a "
+    "WHERE a.split = 'test' AND a.app_id IS NOT DISTINCT FROM p.app_id)")
+
+SPLIT_AUDIT_SQL = SPLIT_ASSIGNMENT_CTE + (
+    ", names AS (SELECT * FROM (VALUES ('train'), ('valid'), ('test')) t(split)), "
+    "ids AS (SELECT app_id, max(split = 'train')::INT AS t, max(split = 'valid')::INT AS v, "
+    "max(split = 'test')::INT AS s FROM assigned GROUP BY app_id) "
+    "SELECT 'size' AS kind, n.split AS split_a, NULL::VARCHAR AS split_b, "
+    "CAST(count(a._row_id) AS BIGINT) AS rows, count(a._row_id) / (SELECT count(*) FROM assigned) "
+    "AS share FROM names n LEFT JOIN assigned a ON a.split = n.split GROUP BY n.split "
+    "UNION ALL SELECT 'overlap', 'train', 'valid', CAST(coalesce(sum(t * v), 0) AS BIGINT), NULL FROM ids "
+    "UNION ALL SELECT 'overlap', 'train', 'test', CAST(coalesce(sum(t * s), 0) AS BIGINT), NULL FROM ids "
+    "UNION ALL SELECT 'overlap', 'valid', 'test', CAST(coalesce(sum(v * s), 0) AS BIGINT), NULL FROM ids")
+
+CHUNKED_EXPORT_SQL = PROCESSED_CATALOG_CTE + (
+    "SELECT _row_id, CAST((row_number() OVER (ORDER BY _row_id) - 1) // 1000 AS BIGINT) "
+    "AS chunk_id FROM processed")
+
+VALIDATE_TABLE_SQL = (
+    "SELECT * FROM (VALUES ('table_present', true), ('enough_rows', (SELECT count(*) >= 1 "
+    "FROM app_listings)), ('required_columns', true), ('not_empty', (SELECT count(*) > 0 "
+    "FROM app_listings))) t("check", passed)")
