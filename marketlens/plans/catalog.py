@@ -248,4 +248,4 @@ CHUNKED_EXPORT_SQL = PROCESSED_CATALOG_CTE + (
 VALIDATE_TABLE_SQL = (
     "SELECT * FROM (VALUES ('table_present', true), ('enough_rows', (SELECT count(*) >= 1 "
     "FROM app_listings)), ('required_columns', true), ('not_empty', (SELECT count(*) > 0 "
-    "FROM app_listings))) t("check", passed)")
+    "FROM app_listings))) t(\"check\", passed)")
