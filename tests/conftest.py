@@ -5,7 +5,10 @@ import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-from marketlens.session import build_session  # noqa: E402
+
+def build_session(*args):
+    from marketlens.session import build_session as build
+    return build(*args)
 
 
 def data_root() -> str:
