@@ -18,13 +18,18 @@ from marketlens.session import work_root
 from marketlens.sources.sinks import store_parquet
 
 
-def dense_ordinal(df: DataFrame, order: str = "_row_id", out: str = "_ordinal",
+def dense_ordinal(df: DataFrame, order, out: str = "_ordinal",
                   num_partitions: int | None = None) -> DataFrame:
-    """Add a 0-based position by ascending ``order`` (values assumed unique)."""
+    """Add a 0-based position by ascending ``order`` (one column name or several).
+
+    The order must be a total order (no ties) for the result to be unique.
+    """
     spark = df.sparkSession
     work_root(spark)
+    cols = [order] if isinstance(order, str) else list(order)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, F.col(order)).sortWithinPartitions(order).checkpoint(eager=True)
+    ranged = (df.repartitionByRange(n, *[F.col(c) for c in cols]).sortWithinPartitions(*cols)
+              .checkpoint(eager=True))
     tagged = (ranged.withColumn("_part", F.spark_partition_id())
               .withColumn("_pos", F.monotonically_increasing_id()
                           - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)))
@@ -38,6 +43,19 @@ def dense_ordinal(df: DataFrame, order: str = "_row_id", out: str = "_ordinal",
             .drop("_part", "_pos", "_offset"))
 
 
+def ordinal_within(df: DataFrame, group: str, order: str, out: str = "_position") -> DataFrame:
+    """0-based position of each row within its group by ascending ``order``.
+
+    Built from one global ordinal over (group, order) minus each group's first
+    ordinal (one small row per group), so a group holding a third of all rows
+    is still spread over many tasks instead of one window partition.
+    """
+    ranked = dense_ordinal(df, [group, order], "_global")
+    starts = ranked.groupBy(group).agg(F.min("_global").alias("_start"))
+    return (ranked.join(F.broadcast(starts), group)
+            .withColumn(out, F.col("_global") - F.col("_start")).drop("_global", "_start"))
+
+
 def chunk_ids(df: DataFrame, chunk_size: int = 1000, order: str = "_row_id") -> DataFrame:
     """Consecutive chunks of at most ``chunk_size`` rows in row order."""
     if chunk_size < 1:
