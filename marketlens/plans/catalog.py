@@ -19,9 +19,11 @@ from marketlens.operators import split as S
 from marketlens.operators.cleaning import clean_and_engineer, parse_row_local
 from marketlens.operators.dedup import first_per_key
 from marketlens.operators.ordering import chunk_ids, export_chunks
+from marketlens.sources import pages as PG
 from marketlens.sources import tables
 from marketlens.sources.catalog import ingest_catalog, unify, validation_report
-from marketlens.sources.sinks import store_parquet
+from marketlens.sources.files import file_manifest
+from marketlens.sources.sinks import store_parquet, stored_path
 
 
 def unified_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -249,3 +251,31 @@ VALIDATE_TABLE_SQL = (
     "SELECT * FROM (VALUES ('table_present', true), ('enough_rows', (SELECT count(*) >= 1 "
     "FROM app_listings)), ('required_columns', true), ('not_empty', (SELECT count(*) > 0 "
     "FROM app_listings))) t(\"check\", passed)")
+
+
+def url_app_id_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = tables.pages(spark, data_dir)
+    return p.select("page_id", "url", PG.url_app_id("url").alias("app_id"))
+
+
+def page_records_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return PG.page_records(tables.pages(spark, data_dir))
+
+
+def page_catalog_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog records made from stored pages, appended to the unified catalog and stored."""
+    appended = PG.append_page_records(unified_catalog(spark, data_dir),
+                                      PG.page_records(tables.pages(spark, data_dir)))
+    return store_parquet(spark, appended, "catalog_with_pages")
+
+
+def file_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Manifest (path, length, md5) of the files of the stored processed catalog."""
+    stored = catalog_clean(spark, data_dir)
+    return file_manifest(spark, stored_path(stored), "md5")
+
+
+URL_APP_ID_SQL = (
+    "SELECT page_id, url, CASE WHEN url IS NOT NULL AND contains(url, 'id=') THEN "
+    "split_part(split_part(substr(url, strpos(url, 'id=') + 3), 'id=', 1), '&', 1) ELSE 'unknown' END "
+    "AS app_id FROM listing_pages")

@@ -19,7 +19,7 @@ APP_FOLDER = "marketlens"
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "marketlens") -> SparkSession:
+                  app_name: str = "marketlens", driver_memory: str = "16g") -> SparkSession:
     """A session with the settings the jobs are tuned for.
 
     AQE re-plans joins and coalesces small shuffle partitions at run time;
@@ -28,6 +28,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
