@@ -48,18 +48,28 @@ def split_rows(spark: SparkSession, data_dir: str, store: bool = False) -> DataF
     return store_parquet(spark, rows, "model_input") if store else rows
 
 
-def popularity_task(spark: SparkSession, data_dir: str, store: bool = False) -> Task:
-    rows = split_rows(spark, data_dir, store).where(F.col(POPULARITY).isNotNull())
+def popularity_task_on(split: DataFrame) -> Task:
+    """The popularity classification task over processed listings that carry a split column."""
+    rows = split.where(F.col(POPULARITY).isNotNull())
     numeric, categorical = FT.role_lists(FT.feature_roles(rows, POPULARITY), FT.POPULARITY_LEAKS)
     return Task(POPULARITY, True, rows, numeric, categorical)
 
 
-def rating_task(spark: SparkSession, data_dir: str, store: bool = False) -> Task:
-    rows = split_rows(spark, data_dir, store).where((F.col(RATING) > 0) & (F.col(RATING) <= 5))
+def rating_task_on(split: DataFrame) -> Task:
+    """The rating regression task over validly rated listings that carry a split column."""
+    rows = split.where((F.col(RATING) > 0) & (F.col(RATING) <= 5))
     numeric, categorical = FT.role_lists(FT.feature_roles(rows, RATING), FT.RATING_LEAKS)
     return Task(RATING, False, rows, numeric, categorical)
 
 
+def popularity_task(spark: SparkSession, data_dir: str, store: bool = False) -> Task:
+    return popularity_task_on(split_rows(spark, data_dir, store))
+
+
+def rating_task(spark: SparkSession, data_dir: str, store: bool = False) -> Task:
+    return rating_task_on(split_rows(spark, data_dir, store))
+
+
 def fitted_steps(task: Task) -> FT.FeatureSteps:
     return FT.fit_feature_steps(task.train, task.target, task.numeric, task.categorical, task.classification)
 
