@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.operators import stats as ST
+from marketlens.operators.joins import maybe_broadcast
 from marketlens.operators.ml import features as FT
 from marketlens.operators.ml import models as MD
 from marketlens.operators.ml.bundle import load_bundle, save_bundle
@@ -140,7 +141,7 @@ def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     train = rows.where(F.col("split") == "train")
     overall = train.select(F.avg(RATING)).scalar()
     per_cat = train.groupBy("category").agg(F.avg(RATING).alias("_cat_mean"))
-    test = rows.where(F.col("split") == "test").join(F.broadcast(per_cat), "category", "left")
+    test = rows.where(F.col("split") == "test").join(maybe_broadcast(per_cat), "category", "left")
     pred = test.select(F.col(RATING).alias("label"), F.coalesce("_cat_mean", overall).alias("prediction"))
     return regression_report(pred)
 

@@ -23,6 +23,8 @@ CASES = {
     "hash_columns": (C.hash_columns_table, C.HASH_COLUMNS_SQL),
     "safe_ratio": (C.safe_ratio_table, C.SAFE_RATIO_SQL),
     "processed": (C.processed_catalog, C.PROCESSED_CATALOG_SQL),
+    "catalog_clean": (C.catalog_clean, C.PROCESSED_CATALOG_SQL),
+    "url_app_id": (C.url_app_id_table, C.URL_APP_ID_SQL),
     "split": (lambda s, d: C.catalog_split(s, d), C.CATALOG_SPLIT_SQL),
     "split_membership": (C.split_membership, C.SPLIT_MEMBERSHIP_SQL),
     "split_audit": (C.split_audit, C.SPLIT_AUDIT_SQL),
