@@ -2,7 +2,15 @@
 
 Cross-validation fits the feature steps once per fold and shares the
 vectorized folds across every model and trial (persisted, so each fold is
-built once); fits of different folds run as concurrent Spark jobs.
+built once); fits of different folds and trials run as concurrent Spark jobs.
+
+Iterative MLlib fits run one Spark job per iteration (per tree level, per
+boosting round, per optimizer step), so a fit's input is held in as many
+partitions as its size calls for, ``ROWS_PER_FIT_PARTITION`` rows each, up to
+the cluster's parallelism: a small training set is one task per pass and the
+other cores run other folds and trials, while a large one still spreads over
+the whole cluster. Trees keep each row's node id cached between levels, so a
+deep tree does not re-route every row from the root at every level.
 """
 
 from __future__ import annotations
@@ -27,6 +35,9 @@ CLASSIFIERS = ["logistic_classifier", "forest_classifier", "boosted_classifier"]
 REGRESSORS = ["linear_regressor", "forest_regressor", "boosted_regressor"]
 
 SEED = 42
+ROWS_PER_FIT_PARTITION = 200_000
+# Per-task memory for tree split statistics; larger groups of nodes per pass mean fewer passes.
+TREE_MEMORY_MB = 1024
 FOREST_TREES = 100
 FOREST_DEPTH = 12
 LOGISTIC_C = 1.0
@@ -46,19 +57,36 @@ def make_estimator(name: str, n_train: int, params: dict | None = None):
                                   elasticNetParam=0.0, maxIter=1000, standardization=False, tol=1e-9)
     if name == "forest_classifier":
         p = {"numTrees": FOREST_TREES, "maxDepth": FOREST_DEPTH, **params}
-        return RandomForestClassifier(featureSubsetStrategy="sqrt", seed=SEED, **_ints(p))
+        return RandomForestClassifier(featureSubsetStrategy="sqrt", seed=SEED, cacheNodeIds=True,
+                                      maxMemoryInMB=TREE_MEMORY_MB, **_ints(p))
     if name == "boosted_classifier":
-        return OneVsRest(classifier=GBTClassifier(seed=SEED, **_ints(params)), parallelism=3)
+        return OneVsRest(classifier=GBTClassifier(seed=SEED, cacheNodeIds=True, maxMemoryInMB=TREE_MEMORY_MB,
+                                                  **_ints(params)), parallelism=3)
     if name == "linear_regressor":
         return LinearRegression(regParam=0.0, solver="auto")
     if name == "forest_regressor":
         p = {"numTrees": FOREST_TREES, "maxDepth": FOREST_DEPTH, **params}
-        return RandomForestRegressor(featureSubsetStrategy="all", seed=SEED, **_ints(p))
+        return RandomForestRegressor(featureSubsetStrategy="all", seed=SEED, cacheNodeIds=True,
+                                     maxMemoryInMB=TREE_MEMORY_MB, **_ints(p))
     if name == "boosted_regressor":
-        return GBTRegressor(seed=SEED, **_ints(params))
+        return GBTRegressor(seed=SEED, cacheNodeIds=True, maxMemoryInMB=TREE_MEMORY_MB, **_ints(params))
     raise ValueError(f"unknown model: {name!r}")
 
 
+def fit_partitions(rows: int, parallelism: int) -> int:
+    """Partitions for a fit input of ``rows`` rows: one per ROWS_PER_FIT_PARTITION, within 1..parallelism."""
+    return max(1, min(parallelism, -(-rows // ROWS_PER_FIT_PARTITION)))
+
+
+def fit_input(df: DataFrame, rows: int | None = None) -> DataFrame:
+    """``df`` narrowed (without a shuffle) to the partitions its size calls for, and persisted."""
+    rows = df.count() if rows is None else rows
+    parts = fit_partitions(rows, df.sparkSession.sparkContext.defaultParallelism)
+    if parts < df.rdd.getNumPartitions():
+        df = df.coalesce(parts)
+    return df.persist()
+
+
 def _ints(p: dict) -> dict:
     whole = {"numTrees", "maxDepth", "minInstancesPerNode", "maxIter"}
     return {k: (int(v) if k in whole else float(v)) for k, v in p.items()}
@@ -87,11 +115,13 @@ def prepare_folds(rows: DataFrame, target: str, numeric, categorical, classifica
                   k: int = 5) -> list[Fold]:
     """Per fold: fit the feature steps on the other folds and vectorize both sides (persisted)."""
     folds = []
+    total = rows.count()
     for f in range(k):
         fit_rows = rows.where(F.col("fold") != f)
         steps = fit_feature_steps(fit_rows, target, numeric, categorical, classification)
-        train = steps.vectorize(fit_rows).select("_row_id", "features", "label").persist()
-        valid = steps.vectorize(rows.where(F.col("fold") == f)).select("_row_id", "features", "label").persist()
+        train = fit_input(steps.vectorize(fit_rows).select("_row_id", "features", "label"), total)
+        valid = fit_input(steps.vectorize(rows.where(F.col("fold") == f)).select("_row_id", "features", "label"),
+                          total // k + 1)
         folds.append(Fold(f, steps, train, valid))
     return folds
 
@@ -158,7 +188,7 @@ def family_model(family: str, classification: bool) -> str:
 
 
 def random_search(folds: list[Fold], family: str, classification: bool, trials: int = 30,
-                  seed: int = SEED, parallel: int = 2) -> list[tuple]:
+                  seed: int = SEED, parallel: int = 4) -> list[tuple]:
     """(trial, params, score, is_best): mean 5-fold weighted F1 or R-squared per trial."""
     name = family_model(family, classification)
     draws = sample_params(family, trials, seed)

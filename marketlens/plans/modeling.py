@@ -18,7 +18,7 @@ from marketlens.operators import stats as ST
 from marketlens.operators.joins import maybe_broadcast
 from marketlens.operators.ml import features as FT
 from marketlens.operators.ml import models as MD
-from marketlens.operators.ml.bundle import load_bundle, save_bundle
+from marketlens.operators.ml.bundle import load_bundle, save_bundle, scoring_pipeline
 from marketlens.operators.ml.metrics import classification_report, regression_report
 from marketlens.operators.split import assign_split
 from marketlens.plans.catalog import processed_catalog
@@ -178,8 +178,9 @@ def leakage_screen(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _predictions(task: Task, name: str, steps=None, params=None):
     steps = steps or fitted_steps(task)
-    train = steps.vectorize(task.train).select("_row_id", "features", "label")
+    train = MD.fit_input(steps.vectorize(task.train).select("_row_id", "features", "label"))
     model = MD.make_estimator(name, train.count(), params).fit(train)
+    train.unpersist()
     test = steps.vectorize(task.rows.where(F.col("split") == "test"))
     return model, steps, model.transform(test)
 
@@ -288,6 +289,8 @@ class TrainingResult:
     report: DataFrame
     leaderboard: list
     trials: list
+    steps: FT.FeatureSteps
+    model: object
 
 
 def train_and_store(spark: SparkSession, task: Task, trials: int = 30) -> TrainingResult:
@@ -312,8 +315,9 @@ def train_and_store(spark: SparkSession, task: Task, trials: int = 30) -> Traini
     finally:
         MD.release(folds)
     steps = fitted_steps(task)
-    train = steps.vectorize(task.train).select("_row_id", "features", "label")
+    train = MD.fit_input(steps.vectorize(task.train).select("_row_id", "features", "label"))
     model = MD.make_estimator(best, train.count(), params).fit(train)
+    train.unpersist()
     report_rows = []
     for split in ["valid", "test"]:
         pred = model.transform(steps.vectorize(task.rows.where(F.col("split") == split)))
@@ -328,7 +332,7 @@ def train_and_store(spark: SparkSession, task: Task, trials: int = 30) -> Traini
     report = spark.createDataFrame(report_rows, schema)
     folder = new_output_dir(spark, f"model_{task.target}")
     save_bundle(spark, folder, steps, model, {"model": best, **params}, report)
-    return TrainingResult(best, params, folder, report, board, results)
+    return TrainingResult(best, params, folder, report, board, results, steps, model)
 
 
 def popularity_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -344,11 +348,8 @@ def model_save_score(spark: SparkSession, data_dir: str) -> DataFrame:
     task = popularity_task(spark, data_dir, store=True)
     result = train_and_store(spark, task)
     test = task.rows.where(F.col("split") == "test")
-    from marketlens.operators.ml.bundle import scoring_pipeline
-    steps = fitted_steps(task)
     stored = load_bundle(result.bundle)
-    fresh = stored.stages[-2]
-    direct = scoring_pipeline(steps, fresh).transform(test).select("_row_id", F.col("predicted_label").alias("prediction"))
+    direct = scoring_pipeline(result.steps, result.model).transform(test).select("_row_id", F.col("predicted_label").alias("prediction"))
     reloaded = stored.transform(test).select("_row_id", F.col("predicted_label").alias("reloaded_prediction"))
     return direct.join(reloaded, "_row_id")
 
