@@ -10,7 +10,7 @@ from marketlens.operators import approx as AP
 from marketlens.operators import profile as PR
 from marketlens.operators import stats as ST
 from marketlens.plans.catalog import processed_catalog
-from marketlens.sources.sinks import store_parquet
+from marketlens.sources.sinks import cut_lineage, store_parquet
 
 # Numeric columns of the processed catalog used by rank correlations and interactions.
 PROFILE_NUMERIC = ["rating", "rating_count", "installs", "price", "description_length",
@@ -52,7 +52,8 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return PR.column_profile(processed_catalog(spark, data_dir))
+    """The profile reads its input three times, so the cleaned catalog is computed once."""
+    return PR.column_profile(cut_lineage(processed_catalog(spark, data_dir)))
 
 
 def approx_install_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.session import new_output_dir
+from marketlens.session import new_output_dir, work_root
 
 
 def store_parquet(spark: SparkSession, df: DataFrame, name: str, path: str | None = None,
@@ -23,6 +23,17 @@ def store_parquet(spark: SparkSession, df: DataFrame, name: str, path: str | Non
     return spark.read.parquet(path)
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """``df`` computed once and saved as a reliable checkpoint in the shared work area.
+
+    For an intermediate result that several branches of one plan read: each
+    branch starts from the saved files instead of recomputing the input, and a
+    lost executor's share is read back, not rebuilt from the source.
+    """
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def stored_path(df: DataFrame) -> str:
     """The folder a table read by ``store_parquet`` came from."""
     files = df.inputFiles()

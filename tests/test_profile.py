@@ -97,3 +97,28 @@ def test_mixed_associations_match_binned_pandas(spark, sf_dir):
     n, v = brute_cramers_v(bins.where(x.notna()), frame["category"])
     assert got[("rating", "category")][0] == n
     assert _close(got[("rating", "category")][1], v, 1e-7)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_column_profile_counts_match_pandas(spark, folder):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    df = processed_catalog(spark, data_dir)
+    scalar = [f.name for f in df.schema.fields if f.dataType.simpleString() in ("string", "bigint", "double", "boolean")]
+    frame = df.select(*scalar).toPandas()
+    got = {r.column_name: r for r in PF.column_profile(spark, data_dir).collect()}
+    assert "_row_id" not in got
+    for c in [c for c in scalar if c != "_row_id"]:
+        col = frame[c]
+        r = got[c]
+        assert r.missing == int(col.isna().sum()), c
+        assert r.distinct == int(col.dropna().nunique()), c
+        counts = col.dropna().astype(str).value_counts()
+        if len(counts):
+            assert r.most_frequent_count == int(counts.iloc[0]), c
+        else:
+            assert r.most_frequent_count is None, c
+        if r.data_type in ("bigint", "double"):
+            x = col.astype("float64")
+            assert r.zeros == int((x == 0).sum()), c
+            assert r.negatives == int((x < 0).sum()), c
+        assert ("constant" in r.alerts) == (r.distinct == 1), c
