@@ -30,6 +30,7 @@ from marketlens.functions.hashing import seeded_md5
 from marketlens.operators.ml.features import FeatureSteps, fit_feature_steps
 from marketlens.operators.ml.metrics import accuracy_and_f1, rmse_and_r2
 from marketlens.operators.ordering import dense_ordinal, ordinal_within
+from marketlens.sources.sinks import cut_lineage
 
 CLASSIFIERS = ["logistic_classifier", "forest_classifier", "boosted_classifier"]
 REGRESSORS = ["linear_regressor", "forest_regressor", "boosted_regressor"]
@@ -113,17 +114,25 @@ class Fold:
 
 def prepare_folds(rows: DataFrame, target: str, numeric, categorical, classification: bool,
                   k: int = 5) -> list[Fold]:
-    """Per fold: fit the feature steps on the other folds and vectorize both sides (persisted)."""
-    folds = []
+    """Per fold: fit the feature steps on the other folds and vectorize both sides (persisted).
+
+    The folded rows are checkpointed first, since every fold reads them for
+    each fitted step and both vectorized sides; the folds are prepared as
+    concurrent Spark jobs.
+    """
+    rows = cut_lineage(rows)
     total = rows.count()
-    for f in range(k):
+
+    def prepare(f: int) -> Fold:
         fit_rows = rows.where(F.col("fold") != f)
         steps = fit_feature_steps(fit_rows, target, numeric, categorical, classification)
         train = fit_input(steps.vectorize(fit_rows).select("_row_id", "features", "label"), total)
         valid = fit_input(steps.vectorize(rows.where(F.col("fold") == f)).select("_row_id", "features", "label"),
                           total // k + 1)
-        folds.append(Fold(f, steps, train, valid))
-    return folds
+        return Fold(f, steps, train, valid)
+
+    with ThreadPoolExecutor(max_workers=k) as pool:
+        return list(pool.map(prepare, range(k)))
 
 
 def release(folds: list[Fold]) -> None:

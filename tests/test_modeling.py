@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from marketlens.operators.ml import features as FT
 from marketlens.operators.ml import models as MD
 from marketlens.operators.ml.bundle import load_bundle, save_bundle, scoring_pipeline
-from marketlens.operators.ml.metrics import classification_report, regression_report
+from marketlens.operators.ml.metrics import accuracy_and_f1, classification_report, regression_report, rmse_and_r2
 
 
 def _weighted_f1(pairs):
@@ -41,6 +41,19 @@ def test_classification_report_matches_brute_force(spark):
     assert report["all"].grade == "Poor"
 
 
+def test_fold_scores_equal_report_totals(spark):
+    pairs = [(0.0, 0.0), (0.0, 1.0), (1.0, 1.0), (1.0, 1.0), (2.0, 0.0), (2.0, 3.0), (0.0, 0.0)]
+    df = spark.createDataFrame(pairs, "label double, prediction double")
+    total = classification_report(df).where("class = 'all'").first()
+    accuracy, f1 = accuracy_and_f1(df)
+    assert (accuracy, f1) == pytest.approx(_weighted_f1(pairs))
+    assert (accuracy, f1) == pytest.approx((total.accuracy, total.f1))
+    rows = [(4.5, 4.0), (3.0, 3.5), (5.0, 4.9), (1.0, 2.0), (4.2, 4.2)]
+    reg = spark.createDataFrame(rows, "label double, prediction double")
+    r = regression_report(reg).first()
+    assert rmse_and_r2(reg) == pytest.approx((r.rmse, r.r2))
+
+
 def test_regression_report_matches_brute_force(spark):
     pairs = [(4.5, 4.0), (3.0, 3.5), (5.0, 4.9), (1.0, 2.0), (4.2, 4.2)]
     df = spark.createDataFrame(pairs, "label double, prediction double")
