@@ -9,8 +9,9 @@ boosting round, per optimizer step), so a fit's input is held in as many
 partitions as its size calls for, ``ROWS_PER_FIT_PARTITION`` rows each, up to
 the cluster's parallelism: a small training set is one task per pass and the
 other cores run other folds and trials, while a large one still spreads over
-the whole cluster. Trees keep each row's node id cached between levels, so a
-deep tree does not re-route every row from the root at every level.
+the whole cluster. Forests keep each row's node ids cached between levels, so
+hundreds of deep trees do not re-route every row from the root at every level;
+boosting grows one tree per round, where the cache costs more than it saves.
 """
 
 from __future__ import annotations
@@ -61,8 +62,8 @@ def make_estimator(name: str, n_train: int, params: dict | None = None):
         return RandomForestClassifier(featureSubsetStrategy="sqrt", seed=SEED, cacheNodeIds=True,
                                       maxMemoryInMB=TREE_MEMORY_MB, **_ints(p))
     if name == "boosted_classifier":
-        return OneVsRest(classifier=GBTClassifier(seed=SEED, cacheNodeIds=True, maxMemoryInMB=TREE_MEMORY_MB,
-                                                  **_ints(params)), parallelism=3)
+        return OneVsRest(classifier=GBTClassifier(seed=SEED, maxMemoryInMB=TREE_MEMORY_MB, **_ints(params)),
+                         parallelism=3)
     if name == "linear_regressor":
         return LinearRegression(regParam=0.0, solver="auto")
     if name == "forest_regressor":
@@ -70,7 +71,7 @@ def make_estimator(name: str, n_train: int, params: dict | None = None):
         return RandomForestRegressor(featureSubsetStrategy="all", seed=SEED, cacheNodeIds=True,
                                      maxMemoryInMB=TREE_MEMORY_MB, **_ints(p))
     if name == "boosted_regressor":
-        return GBTRegressor(seed=SEED, cacheNodeIds=True, maxMemoryInMB=TREE_MEMORY_MB, **_ints(params))
+        return GBTRegressor(seed=SEED, maxMemoryInMB=TREE_MEMORY_MB, **_ints(params))
     raise ValueError(f"unknown model: {name!r}")
 
 
