@@ -75,10 +75,16 @@ def nested_review_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nested_review_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every nested review, store it, and write it as a CSV file with a header."""
+    """Score every nested review, store it, and write it as a CSV export with a header.
+
+    The export is a folder of CSV part files written by every task in
+    parallel, each with the header line; read with ``header`` it is the same
+    table. The review table grows with the catalog, so it is never funnelled
+    through one task to make a single file.
+    """
     stored = store_parquet(spark, nested_review_scores(spark, data_dir), "nested_review_scores")
     public = stored.select("app_id", "position", "review_text", *SE.ANALYSIS_COLUMNS)
-    write_csv(public.coalesce(1), new_output_dir(spark, "nested_review_scores_csv"))
+    write_csv(public, new_output_dir(spark, "nested_review_scores_csv"))
     return public
 
 

@@ -67,3 +67,23 @@ def test_review_csv_picks_text_column_and_length(spark, tmp_path):
     _export(frame, str(tmp_path / "reviews"), files=1)
     rows = CX.read_reviews_csv(spark, str(tmp_path / "reviews")).collect()
     assert [(r.app_name, r.review_text) for r in rows] == [("A", "long enough text")]
+
+
+def test_csv_sink_writes_parts_in_parallel_and_round_trips(spark, tmp_path):
+    from marketlens.sources.sinks import write_csv
+    # Made-up review texts with quotes, commas, line breaks, edge white space and nulls.
+    rows = [(i, f"app {i % 7}", text) for i, text in enumerate(
+        ['plain', 'has, comma', 'says "great"', 'two\nlines', '  padded  ', None, '', 'ünïcode ✓'] * 5)]
+    df = spark.createDataFrame(rows, "position int, app_id string, review_text string").repartition(4)
+    path = write_csv(df, str(tmp_path / "scores_csv"))
+    parts = [f for f in os.listdir(path) if f.endswith(".csv")]
+    assert len(parts) > 1
+    back = (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+            .schema(df.schema).csv(path))
+    key = lambda r: r.position
+    got = sorted(back.collect(), key=key)
+    want = sorted(df.collect(), key=key)
+    # CSV has no way to tell an empty string from a null; both read back as null.
+    assert [(r.position, r.app_id, r.review_text or None) for r in got] == \
+           [(r.position, r.app_id, r.review_text or None) for r in want]
