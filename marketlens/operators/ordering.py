@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.hashing import seeded_md5
+from marketlens.operators.joins import join_small
 from marketlens.session import work_root
 from marketlens.sources.sinks import store_parquet
 
@@ -47,12 +48,13 @@ def ordinal_within(df: DataFrame, group: str, order: str, out: str = "_position"
     """0-based position of each row within its group by ascending ``order``.
 
     Built from one global ordinal over (group, order) minus each group's first
-    ordinal (one small row per group), so a group holding a third of all rows
-    is still spread over many tasks instead of one window partition.
+    ordinal (one row per group, broadcast only under the size limit), so a
+    group holding a third of all rows is still spread over many tasks instead
+    of one window partition.
     """
     ranked = dense_ordinal(df, [group, order], "_global")
     starts = ranked.groupBy(group).agg(F.min("_global").alias("_start"))
-    return (ranked.join(F.broadcast(starts), group)
+    return (join_small(ranked, starts, group)
             .withColumn(out, F.col("_global") - F.col("_start")).drop("_global", "_start"))
 
 
