@@ -17,12 +17,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.llm.simhash import one_of_each
 from marketlens.llm.text import ALPHANUMERIC, chunks, hashes, mixed, words
 from marketlens.sources.sinks import cut_lineage
 
 #: Lengths in bytes of the word beginnings that can be patterns.
 BEGINNINGS = (4, 5, 6, 7)
 
+#: A voter's share of toxic documents, at least, among the labelled ones with its term.
+TRUSTED = 0.95
+
 
 class Classifier(NamedTuple):
     """The score is the logistic of ``bias`` plus the weights of all terms in a text, each counted once."""
@@ -63,7 +67,7 @@ def posterior(votes: np.ndarray, prior: float, rounds: int = 25) -> np.ndarray:
 
     Expectation-maximisation over the voters' rates in both classes. Voters that
     agree more than the class explains share one voice: each counts by one over
-    the sum of its correlations, those within chance left out.
+    the sum of its correlations with those that spoke up too, chance left out.
     """
     votes = np.column_stack((votes, ~votes.any(axis=1))).astype(np.float32)  # the last voter: nobody spoke up
     likely = np.where(votes[:, -1] > 0, 0.05, 0.9)
@@ -73,34 +77,36 @@ def posterior(votes: np.ndarray, prior: float, rounds: int = 25) -> np.ndarray:
         rest = votes - np.outer(likely, in_toxic) - np.outer(1 - likely, in_clean)
         rest = (rest / (np.linalg.norm(rest, axis=0) + 1e-9)).astype(np.float32)
         alike = rest.T @ rest
-        voice = 1 / np.maximum(1, np.where(alike > 0.1, alike, 0).sum(axis=0))
-        logit = np.log(prior / (1 - prior)) + votes @ (voice * np.log(in_toxic / in_clean))
+        company = np.maximum(1, votes @ np.where(alike > 0.1, alike, 0))
+        logit = np.log(prior / (1 - prior)) + (votes / company) @ np.log(in_toxic / in_clean)
         likely = 1 / (1 + np.exp(-np.clip(logit, -30, 30)))
     return likely
 
 
-def fit_linear(features: np.ndarray, target: np.ndarray, penalty: float = 1e-4, rounds: int = 400) -> tuple[np.ndarray, float]:
-    """Weights and bias of a logistic regression on likelihoods, by accelerated gradient steps."""
+def fit_linear(features: np.ndarray, target: np.ndarray, penalty: float = 1e-5, rounds: int = 15) -> tuple[np.ndarray, float]:
+    """Weights and bias of a logistic regression on likelihoods, by Newton steps."""
     x = np.column_stack((features, np.ones(len(features)))).astype(np.float32)
-    step = 4 / max(1e-9, np.linalg.norm(x.T @ x / len(x), 2))
-    weights, ahead = np.zeros(x.shape[1]), np.zeros(x.shape[1])
-    for i in range(rounds):
-        error = 1 / (1 + np.exp(-np.clip(x @ ahead, -30, 30))) - target
-        new = ahead - step * (x.T @ error / len(x) + penalty * np.append(ahead[:-1], 0))
-        ahead = new + i / (i + 3) * (new - weights)
-        weights = new
+    cost = np.append(np.full(x.shape[1] - 1, penalty), 1e-9)
+    weights = np.zeros(x.shape[1])
+    for _ in range(rounds):
+        guess = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
+        slope = x.T @ (guess - target) / len(x) + cost * weights
+        curve = (x * (guess * (1 - guess) + 1e-6)[:, None].astype(np.float32)).T @ x / len(x)
+        weights -= np.linalg.solve(curve + np.diag(cost), slope)
     return weights[:-1], float(weights[-1])
 
 
 def learn(docs: DataFrame, labels: DataFrame, sample: int = 8_000, voters: int = 600) -> Classifier:
-    """Fits the voters, their model and the classifier on at most ``sample`` labelled documents.
+    """Fits the voters, their model and the classifier on at most ``sample`` labelled documents,
+    near copies left out.
 
     ``docs`` has doc_id and text, ``labels`` doc_id and toxic (0 or 1; null says
     nothing, of repeated ids the highest counts). The sample is the same in every
     run. Without both toxic and clean documents, every score is the toxic share.
     """
     chosen = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
-    known = cut_lineage(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", F.col("toxic").cast("int").alias("toxic")))
+    # Of copies one is enough: many would make every word of theirs look like a sign.
+    known = cut_lineage(one_of_each(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")).select("text", F.col("toxic").cast("int").alias("toxic")))
     total, toxic = known.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     if not 0 < toxic < total:
         share = min(max(toxic / total if total else 0.0, 1e-6), 1 - 1e-6)
@@ -118,7 +124,7 @@ def learn(docs: DataFrame, labels: DataFrame, sample: int = 8_000, voters: int =
     # The evidence that a term is commoner in toxic documents than chance among so many terms would make some.
     share = F.col("toxic") / F.col("n")
     evidence = F.col("n") * (share * F.log(share / prior) + F.when(share < 1, (1 - share) * F.log((1 - share) / (1 - prior))).otherwise(0))
-    signs = cut_lineage(seen.where(share > prior).withColumn("evidence", evidence))
+    signs = cut_lineage(seen.where(share >= max(TRUSTED, prior)).withColumn("evidence", evidence))
     least = float(np.log(max(1, signs.count()))) + 2
     terms = np.sort(np.array([row.term for row in signs.where(F.col("evidence") > least).orderBy(F.desc("evidence"), "term").limit(voters).collect()], np.int64).view(np.uint64))
 
