@@ -1,7 +1,7 @@
 """Keep the first row of each key.
 
-The survivor is picked with ``min`` over a struct led by the order column, so
-the whole first row comes out of one aggregation. Unlike a ``row_number``
+Every column has an aggregate of its own, its value at the smallest order, so a
+query that uses few columns reads few columns. Unlike a ``row_number``
 window, the aggregation combines map-side: a key holding a third of all rows
 sends one partial row per input partition, not all of its rows to one task.
 Rows whose key is NULL form one group, as the export's membership test does.
@@ -16,7 +16,5 @@ from pyspark.sql import functions as F
 def first_per_key(df: DataFrame, key: str | list[str], order: str) -> DataFrame:
     keys = [key] if isinstance(key, str) else list(key)
     others = [c for c in df.columns if c not in keys and c != order]
-    first = F.min(F.struct(F.col(order), *[F.col(c) for c in others])).alias("_first")
-    return (df.groupBy(*keys).agg(first)
-            .select(*keys, *[F.col(f"_first.{c}").alias(c) for c in [order, *others]])
+    return (df.groupBy(*keys).agg(F.min(order).alias(order), *[F.min_by(c, order).alias(c) for c in others])
             .select(*df.columns))

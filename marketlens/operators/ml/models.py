@@ -75,18 +75,19 @@ def make_estimator(name: str, n_train: int, params: dict | None = None):
     raise ValueError(f"unknown model: {name!r}")
 
 
-def fit_partitions(rows: int, parallelism: int) -> int:
-    """Partitions for a fit input of ``rows`` rows: one per ROWS_PER_FIT_PARTITION, within 1..parallelism."""
-    return max(1, min(parallelism, -(-rows // ROWS_PER_FIT_PARTITION)))
+def fit_partitions(rows: int) -> int:
+    """Partitions for a fit input of ``rows`` rows: one per ROWS_PER_FIT_PARTITION, whatever the cluster."""
+    return max(1, -(-rows // ROWS_PER_FIT_PARTITION))
 
 
 def fit_input(df: DataFrame, rows: int | None = None) -> DataFrame:
-    """``df`` narrowed (without a shuffle) to the partitions its size calls for, and persisted."""
+    """``df`` dealt out by ``_row_id`` to the partitions its size calls for, sorted, and persisted.
+
+    Tree models draw their samples by partition, so the same rows have to lie in
+    the same places on every cluster to give the same model.
+    """
     rows = df.count() if rows is None else rows
-    parts = fit_partitions(rows, df.sparkSession.sparkContext.defaultParallelism)
-    if parts < df.rdd.getNumPartitions():
-        df = df.coalesce(parts)
-    return df.persist()
+    return df.repartition(fit_partitions(rows), "_row_id").sortWithinPartitions("_row_id").persist()
 
 
 def _ints(p: dict) -> dict:
@@ -170,7 +171,7 @@ def leaderboard(folds: list[Fold], task: str, models: list[str]) -> list[tuple]:
             mean, std = mean_and_pop_std(scores)
             rows.append([task, name, mean, std, None, False])
         except Exception as exc:
-            rows.append([task, name, None, None, f"{type(exc).__name__}: {exc}"[:500], False])
+            rows.append([task, name, None, None, f"{type(exc).__name__}: {exc}", False])
     scored = [r for r in rows if r[4] is None]
     if scored:
         best = max(scored, key=lambda r: r[2])

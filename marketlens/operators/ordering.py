@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.hashing import seeded_md5
-from marketlens.operators.joins import join_small
 from marketlens.session import work_root
 from marketlens.sources.sinks import store_parquet
 
@@ -54,7 +53,7 @@ def ordinal_within(df: DataFrame, group: str, order: str, out: str = "_position"
     """
     ranked = dense_ordinal(df, [group, order], "_global")
     starts = ranked.groupBy(group).agg(F.min("_global").alias("_start"))
-    return (join_small(ranked, starts, group)
+    return (ranked.join(starts, group)
             .withColumn(out, F.col("_global") - F.col("_start")).drop("_global", "_start"))
 
 

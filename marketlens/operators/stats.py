@@ -15,7 +15,6 @@ from pyspark.sql import types as T
 
 from marketlens.functions.columns import round_half_up
 from marketlens.functions.predicates import FILTER_NAMES, row_filter
-from marketlens.operators.joins import join_small
 from marketlens.operators.ordering import top_k
 
 NUMERIC_TYPES = (T.LongType, T.IntegerType, T.DoubleType, T.FloatType, T.ShortType, T.DecimalType)
@@ -212,11 +211,11 @@ def box_stats(df: DataFrame, group: str, value: str) -> DataFrame:
     fences = q.select(group, "_lo", "_hi")
     v = F.col(value)
     inside = (v >= F.col("_lo")) & (v <= F.col("_hi"))
-    w = (join_small(rows, fences, group)
+    w = (rows.join(fences, group)
          .groupBy(group).agg(F.min(F.when(inside, v)).alias("lower_whisker"),
                              F.max(F.when(inside, v)).alias("upper_whisker"),
                              F.count_if(~inside).alias("outliers")))
-    return (join_small(q, w, group)
+    return (q.join(w, group)
             .select(group, F.col("n").cast("bigint"), "q1", "median", "q3",
                     F.col("lower_whisker").cast("double"), F.col("upper_whisker").cast("double"),
                     F.col("outliers").cast("bigint")))

@@ -143,6 +143,9 @@ def catalog_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hash split of the processed catalog; the three splits are stored and audited."""
     processed = processed_catalog(spark, data_dir)
     result = S.split_and_store(spark, processed)
+    shared = result.audit.where("kind = 'overlap' and rows > 0").collect()
+    if shared:
+        raise ValueError(f"splits share apps: {shared}")
     return result.assignments.select("_row_id", "app_id", "split")
 
 

@@ -95,7 +95,7 @@ def eda_report(p: DataFrame) -> DataFrame:
         ("summary", ST.summary_statistics(p), []),
         ("dataset_summary", ST.dataset_summary(p), ["column_name"]),
         ("describe", ST.describe_numeric(p), ["column_name"]),
-        ("profile", PR.column_profile(p).drop("alerts"), ["column_name"]),
+        ("profile", PR.column_profile(p).withColumn("alerts", F.array_join("alerts", ",")), ["column_name"]),
         ("value_distribution", ST.value_distribution(p, ["content_rating", "popularity_class"]),
          ["column_name", "value"]),
         ("flag_shares", ST.flag_shares(p), ["column_name"]),

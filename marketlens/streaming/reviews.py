@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,7 +52,9 @@ def committed(spark: SparkSession, table: str, schema: str) -> DataFrame:
     """Rows of the first committed attempt of every batch."""
     try:
         commits = spark.read.option("recursiveFileLookup", True).parquet(f"{table}/commits")
-    except Exception:
+    except AnalysisException as missing:  # nothing is committed yet; other faults must show
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
     chosen = commits.groupBy("batch").agg(F.min("attempt").alias("attempt"))
     data = spark.read.option("basePath", f"{table}/data").parquet(f"{table}/data")

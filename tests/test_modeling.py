@@ -105,9 +105,8 @@ def test_parameter_draws_stay_in_range_and_repeat(family):
 
 
 def test_fit_partitions_follow_size():
-    assert MD.fit_partitions(10, 64) == 1
-    assert MD.fit_partitions(MD.ROWS_PER_FIT_PARTITION + 1, 64) == 2
-    assert MD.fit_partitions(10**12, 64) == 64
+    assert MD.fit_partitions(10) == 1
+    assert MD.fit_partitions(MD.ROWS_PER_FIT_PARTITION + 1) == 2
 
 
 def _toy_rows(spark):
