@@ -69,8 +69,8 @@ def _candidates(texts: pa.Array, windows: Windows) -> tuple[np.ndarray, Candidat
     """The word count of each text, and the stretches of benchmark words that are long enough for a window."""
     found = words(texts, ALPHANUMERIC)
     value, count = hashes(found), np.diff(found.first)
-    at = np.minimum(np.searchsorted(windows.vocabulary, value), len(windows.vocabulary) - 1)
-    known = np.flatnonzero(windows.vocabulary[at] == value)
+    at = np.minimum(np.searchsorted(windows.vocabulary, value), max(0, len(windows.vocabulary) - 1))
+    known = np.flatnonzero(windows.vocabulary[at] == value) if len(windows.vocabulary) else at[:0]
     if not len(known):
         return count, Candidates(*np.zeros((5, 0), np.int64))
     text = np.searchsorted(found.first, known, side="right") - 1
