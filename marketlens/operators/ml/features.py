@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marketlens.operators.stats import distinct_values
+
 # Columns never used as features: identifiers, free text and lists.
 NEVER_FEATURES = ["app_id", "name", "description", "reviews", "permissions", "last_updated"]
 
@@ -36,9 +38,9 @@ def feature_roles(df: DataFrame, target: str, skip=("_row_id", "split")) -> Data
     candidate column's distinct values.
     """
     fields = [f for f in df.schema.fields if f.name not in skip]
-    texty = [f.name for f in fields if isinstance(f.dataType, (T.StringType, T.BooleanType))
+    texty = [f for f in fields if isinstance(f.dataType, (T.StringType, T.BooleanType))
              and f.name not in NEVER_FEATURES and f.name != target]
-    counts = df.agg(*[F.count_distinct(F.col(c)).alias(c) for c in texty]).first().asDict() if texty else {}
+    counts = df.agg(*[distinct_values(F.col(f.name), f.dataType).alias(f.name) for f in texty]).first().asDict() if texty else {}
     rows = []
     for f in fields:
         if f.name == target or f.name in NEVER_FEATURES:

@@ -7,7 +7,9 @@ catalog happen after that aggregation, on one row per app name.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.columns import round_half_up
@@ -25,17 +27,15 @@ def unique_reviews(reviews: DataFrame) -> DataFrame:
 
 def kept_flat_reviews(reviews: DataFrame, min_chars: int = 10) -> DataFrame:
     """Reviews with text longer than ``min_chars`` raw characters (spaces counted)."""
-    return unique_reviews(reviews).where(F.col("review_text").isNotNull()
-                                         & (F.length("review_text") > min_chars))
+    return unique_reviews(reviews.where(F.length("review_text") > min_chars))
 
 
 def flat_review_scores(reviews: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Valence scores of every kept review on its raw text, with a label."""
-    kept = kept_flat_reviews(reviews)
-    scores = SE.lexicon_scores(kept, ["review_id"], "review_text", lexicon)
-    out = kept.select("review_id", "app_name").join(scores, "review_id")
-    return out.select("review_id", "app_name", *SE.valence_columns(),
-                      SE.sentiment_label(F.col("v_compound")).alias("sentiment_label"))
+    keys = ["review_id", "app_name"]
+    scores = SE.lexicon_scores(kept_flat_reviews(reviews).select(*keys, "review_text"), keys, "review_text", lexicon)
+    return scores.select(*keys, *SE.valence_columns(),
+                         SE.sentiment_label(F.col("v_compound")).alias("sentiment_label"))
 
 
 def app_sentiment_summary(scores: DataFrame, min_reviews: int = 5) -> DataFrame:
@@ -51,14 +51,12 @@ def app_sentiment_summary(scores: DataFrame, min_reviews: int = 5) -> DataFrame:
 
 
 def sentiment_distribution(scores: DataFrame) -> DataFrame:
-    """Count, share and mean scores per label, plus an 'all' row."""
-    means = [F.avg(c).alias(f"mean_{c}") for c in SE.SCORE_COLUMNS]
-    per = scores.groupBy(F.col("sentiment_label").alias("label")).agg(F.count(F.lit(1)).alias("count"), *means)
-    total = scores.agg(F.lit("all").alias("label"), F.count(F.lit(1)).alias("count"), *means)
-    both = per.unionByName(total)
-    n = scores.select(F.count(F.lit(1))).scalar()
-    return both.select("label", F.col("count").cast("bigint"), (100.0 * F.col("count") / n).alias("pct"),
-                       *[f"mean_{c}" for c in SE.SCORE_COLUMNS])
+    """Count, share and mean scores per label, plus an 'all' row; no rows for no reviews."""
+    rows = scores.rollup("sentiment_label").agg(
+        F.count(F.lit(1)).alias("count"), *[F.avg(c).alias(f"mean_{c}") for c in SE.SCORE_COLUMNS])
+    total = F.max("count").over(Window.partitionBy())  # over one row per label
+    return rows.select(F.coalesce("sentiment_label", F.lit("all")).alias("label"), "count",
+                       (100.0 * F.col("count") / total).alias("pct"), *[f"mean_{c}" for c in SE.SCORE_COLUMNS])
 
 
 def sentiment_examples(scores: DataFrame, reviews: DataFrame, per_label: int = 2,
@@ -66,19 +64,16 @@ def sentiment_examples(scores: DataFrame, reviews: DataFrame, per_label: int = 2
     """The first ``per_label`` reviews (by review_id) of each label, text cut to ``chars``.
 
     One distributed top-k per label: a label holds about a third of all
-    reviews, so it is never gathered into one window partition.
+    reviews, so it is never gathered into one window partition. Texts are
+    looked up for the chosen few only.
     """
-    texts = scores.join(unique_reviews(reviews).select("review_id", "review_text"), "review_id")
-    parts = []
-    for label in LABELS:
-        top = top_k(texts.where(F.col("sentiment_label") == label), per_label,
-                    [F.asc("review_id")], "position")
-        parts.append(top.select("sentiment_label", F.col("position").cast("int"), "review_id",
-                                F.substring("review_text", 1, chars).alias("excerpt"), "compound"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    chosen = reduce(DataFrame.unionByName, [
+        top_k(scores.where(F.col("sentiment_label") == label), per_label, [F.asc("review_id")], "position")
+        for label in LABELS])
+    # ``per_label`` rows for each label.
+    found = unique_reviews(reviews.select("review_id", "review_text").join(F.broadcast(chosen), "review_id"))
+    return found.select("sentiment_label", F.col("position").cast("int"), "review_id",
+                        F.substring("review_text", 1, chars).alias("excerpt"), "compound")
 
 
 def sentiment_extremes(summary: DataFrame, k: int = 10) -> DataFrame:
@@ -133,21 +128,24 @@ def app_sentiment_rollup(scored: DataFrame) -> DataFrame:
     """Per app: review count, mean scores, language and label distributions, overall label.
 
     Grouped by the listing row (one per app_id in the processed catalog, a
-    missing app_id included); the distributions are maps built from
-    pre-counted (app, value) pairs, so each map holds one entry per value.
+    missing app_id included). Reviews are first counted by app, language and
+    label, so the scores are read once and an app's list of counts holds at
+    most three entries per language.
     """
-    keys = ["_row_id", "app_id"]
-    main = scored.groupBy(*keys).agg(
-        F.count(F.lit(1)).cast("bigint").alias("review_count"),
-        *[F.avg(c).alias(f"avg_{c}") for c in SE.SCORE_COLUMNS])
-
-    def dist(col, name):
-        pairs = scored.groupBy("_row_id", col).agg(F.count(F.lit(1)).alias("_c"))
-        return pairs.groupBy("_row_id").agg(
-            F.map_from_entries(F.collect_list(F.struct(F.col(col), F.col("_c")))).alias(name))
-
-    out = main.join(dist("language", "language_dist"), "_row_id").join(
-        dist("sentiment_label", "sentiment_dist"), "_row_id")
-    return out.select("app_id", "review_count", *[f"avg_{c}" for c in SE.SCORE_COLUMNS],
-                      "language_dist", "sentiment_dist",
+    keys, values = ["_row_id", "app_id"], ["language", "sentiment_label"]
+    cells = scored.groupBy(*keys, *values).agg(
+        F.count(F.lit(1)).alias("_n"), *[F.sum(c).alias(c) for c in SE.SCORE_COLUMNS])
+    apps = cells.groupBy(*keys).agg(
+        F.sum("_n").alias("review_count"),
+        *[(F.sum(c) / F.sum("_n")).alias(f"avg_{c}") for c in SE.SCORE_COLUMNS],
+        F.collect_list(F.struct(*values, "_n")).alias("_cells"))
+
+    def counts(value):
+        def entry(v):
+            own = F.filter("_cells", lambda cell: cell[value] == v)
+            return F.struct(v, F.aggregate(own, F.lit(0).cast("bigint"), lambda total, cell: total + cell["_n"]))
+        return F.map_from_entries(F.transform(F.array_distinct(F.col(f"_cells.{value}")), entry))
+
+    return apps.select("app_id", "review_count", *[f"avg_{c}" for c in SE.SCORE_COLUMNS],
+                      counts("language").alias("language_dist"), counts("sentiment_label").alias("sentiment_dist"),
                       SE.sentiment_label(F.col("avg_compound")).alias("overall_sentiment"))

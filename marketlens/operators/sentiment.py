@@ -20,7 +20,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.columns import as_column
-from marketlens.operators.joins import maybe_broadcast
 
 # Context-rule weights of the valence method.
 CAPS_BOOST = 0.733
@@ -87,10 +86,10 @@ def lexicon_scores(df: DataFrame, keys: list[str], text: str, lexicon: DataFrame
     Returns the keys, the valence route (``v_compound`` .. ``v_negative``) and
     the polarity route (``p_polarity``, ``p_subjectivity``).
     """
-    lex = maybe_broadcast(lexicon.select(
+    lex = lexicon.select(
         F.col("term").alias("_low"), F.col("kind").alias("_kind"),
         F.col("valence").alias("_valence"), F.col("polarity").alias("_polarity"),
-        F.col("subjectivity").alias("_subjectivity")))
+        F.col("subjectivity").alias("_subjectivity"))
     toks = token_rows(df, keys, text).join(lex, "_low", "left")
     w = Window.partitionBy(*keys).orderBy("_pos")
     text_w = Window.partitionBy(*keys)
@@ -163,8 +162,7 @@ def detect_language(df: DataFrame, keys: list[str], text: str, language_words: D
     Ties go to the alphabetically first code. Texts under ``min_chars``
     stripped characters are 'unknown'. Repeated (lang, word) rows count once.
     """
-    words = maybe_broadcast(language_words.select("lang", F.col("word").alias("_tok"), "weight")
-                            .dropDuplicates(["lang", "_tok"]))
+    words = language_words.select("lang", F.col("word").alias("_tok"), "weight").dropDuplicates(["lang", "_tok"])
     t = F.col(text)
     stripped_len = F.length(F.regexp_replace(t, r"(?U)^\s+|\s+$", ""))
     base = df.select(*keys, t.alias("_text"), F.coalesce(stripped_len >= min_chars, F.lit(False)).alias("_long"))
@@ -187,10 +185,9 @@ def analyze_text(df: DataFrame, keys: list[str], text: str, lexicon: DataFrame,
     text is neutral with language 'unknown'.
     """
     cleaned = df.select(*keys, clean_review_text(F.col(text)).alias("_clean"))
-    scores = lexicon_scores(cleaned, keys, "_clean", lexicon)
-    langs = detect_language(cleaned, keys, "_clean", language_words)
-    empty = cleaned.select(*keys, (F.col("_clean") == "").alias("_empty"))
-    joined = empty.join(scores, keys).join(langs, keys)
+    marked = cleaned.withColumn("_empty", F.col("_clean") == "")
+    scores = lexicon_scores(marked, [*keys, "_empty"], "_clean", lexicon)
+    joined = scores.join(detect_language(cleaned, keys, "_clean", language_words), keys)
     en = F.col("language") == "en"
     valence = dict(zip(SCORE_COLUMNS, valence_columns()))
     polarity = dict(zip(SCORE_COLUMNS, polarity_columns()))

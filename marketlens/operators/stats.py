@@ -4,7 +4,7 @@ Every statistic is an aggregate with map-side partial aggregation; several
 statistics over one table are fused into one ``agg`` so the table is scanned
 once. Quantiles use Spark's exact ``percentile``, which keeps one counter per
 distinct value: right for ratings, install tiers and prices. Group-level
-results are small and are joined back with a size-checked broadcast.
+results are small and are joined back.
 """
 
 from __future__ import annotations
@@ -119,6 +119,17 @@ def flag_shares(df: DataFrame) -> DataFrame:
     return out.select("column_name", F.col("true_count").cast("bigint"), "true_pct")
 
 
+def distinct_values(c: Column, dtype: T.DataType) -> Column:
+    """The number of distinct non-null values of a text or flag column.
+
+    Flags need their range only, and texts are compared by digest, so that long
+    ones don't travel.
+    """
+    if isinstance(dtype, T.BooleanType):
+        return F.when(F.count(c) == 0, 0).when(F.min(c) == F.max(c), 1).otherwise(2)
+    return F.count_distinct(F.md5(c))
+
+
 def dataset_summary(df: DataFrame) -> DataFrame:
     """Per column: type, nulls, distinct values (text and flags) or numeric range."""
     fields = profiled_fields(df)
@@ -127,7 +138,7 @@ def dataset_summary(df: DataFrame) -> DataFrame:
         c = F.col(f"`{f.name}`")
         exprs.append(F.count_if(c.isNull()).alias(f"{f.name}__null_count"))
         if isinstance(f.dataType, (T.StringType, T.BooleanType)):
-            exprs.append(F.count_distinct(c).alias(f"{f.name}__distinct_count"))
+            exprs.append(distinct_values(c, f.dataType).cast("bigint").alias(f"{f.name}__distinct_count"))
         else:
             exprs.append(F.lit(None).cast("bigint").alias(f"{f.name}__distinct_count"))
         if isinstance(f.dataType, (T.LongType, T.DoubleType, T.IntegerType)):
@@ -153,10 +164,15 @@ def dataset_summary(df: DataFrame) -> DataFrame:
                     F.col("distinct_count").cast("bigint"), "min_value", "max_value"))
 
 
+def quartiles(x) -> Column:
+    """The exact quartiles as one array, from one count of the values."""
+    return F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
+
+
 def describe_numeric(df: DataFrame) -> DataFrame:
     """Type and nulls of every column; count, mean, std and exact quartiles of numeric ones."""
     fields = profiled_fields(df)
-    stats = ["count", "mean", "std", "min", "q25", "q50", "q75", "max"]
+    stats = ["count", "mean", "std", "min", "quartiles", "max"]
     exprs = []
     for f in fields:
         c = F.col(f"`{f.name}`")
@@ -167,20 +183,20 @@ def describe_numeric(df: DataFrame) -> DataFrame:
                       F.avg(x).alias(f"{f.name}__mean"),
                       F.stddev_samp(x).alias(f"{f.name}__std"),
                       F.min(x).alias(f"{f.name}__min"),
-                      F.percentile(x, F.lit(0.25)).alias(f"{f.name}__q25"),
-                      F.percentile(x, F.lit(0.5)).alias(f"{f.name}__q50"),
-                      F.percentile(x, F.lit(0.75)).alias(f"{f.name}__q75"),
+                      quartiles(x).alias(f"{f.name}__quartiles"),
                       F.max(x).alias(f"{f.name}__max")]
         else:
             exprs += [F.lit(None).cast("bigint").alias(f"{f.name}__count")]
-            exprs += [F.lit(None).cast("double").alias(f"{f.name}__{s}") for s in stats[1:]]
+            exprs += [F.lit(None).cast("array<double>" if s == "quartiles" else "double").alias(f"{f.name}__{s}")
+                      for s in stats[1:]]
     row = df.agg(*exprs)
     long = _unpivot_one_row(row, [f.name for f in fields], ["null_count", *stats])
     types = df.sparkSession.createDataFrame(
         [(f.name, f.dataType.simpleString()) for f in fields], "column_name string, data_type string")
     return (long.join(F.broadcast(types), "column_name")
             .select("column_name", "data_type", F.col("null_count").cast("bigint"),
-                    F.col("count").cast("bigint"), *stats[1:]))
+                    F.col("count").cast("bigint"), "mean", "std", "min",
+                    *[F.col("quartiles")[i].alias(q) for i, q in enumerate(["q25", "q50", "q75"])], "max"))
 
 
 def install_statistics(df: DataFrame, installs: str = "installs") -> DataFrame:
@@ -192,31 +208,28 @@ def install_statistics(df: DataFrame, installs: str = "installs") -> DataFrame:
                   F.count_if(x >= 100_000_000).cast("bigint").alias("over_100m"))
 
 
-def box_stats(df: DataFrame, group: str, value: str) -> DataFrame:
-    """Quartiles, whiskers within 1.5 IQR and outlier counts per group.
+def box_stats(df: DataFrame, group: str | list[str], value: str) -> DataFrame:
+    """Quartiles, whiskers within 1.5 IQR and outlier counts per group (one column or several).
 
     Pass one computes exact quartiles per group. Pass two joins the per-group
-    fences back (size-checked broadcast) and takes conditional min, max and
-    counts; both passes aggregate map-side, so a hot group is never gathered
-    in one task.
+    fences back and takes conditional min, max and counts; both passes
+    aggregate map-side, so a hot group is never gathered in one task.
     """
-    rows = df.where(F.col(value).isNotNull()).select(group, value)
-    q = rows.groupBy(group).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile(value, F.lit(0.25)).alias("q1"),
-        F.percentile(value, F.lit(0.5)).alias("median"),
-        F.percentile(value, F.lit(0.75)).alias("q3"))
+    group = [group] if isinstance(group, str) else list(group)
+    rows = df.where(F.col(value).isNotNull()).select(*group, value)
+    q = rows.groupBy(*group).agg(F.count(F.lit(1)).alias("n"), quartiles(value).alias("_q")).select(
+        *group, "n", *[F.col("_q")[i].alias(name) for i, name in enumerate(["q1", "median", "q3"])])
     q = q.withColumn("_lo", F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))) \
          .withColumn("_hi", F.col("q3") + 1.5 * (F.col("q3") - F.col("q1")))
-    fences = q.select(group, "_lo", "_hi")
+    fences = q.select(*group, "_lo", "_hi")
     v = F.col(value)
     inside = (v >= F.col("_lo")) & (v <= F.col("_hi"))
     w = (rows.join(fences, group)
-         .groupBy(group).agg(F.min(F.when(inside, v)).alias("lower_whisker"),
+         .groupBy(*group).agg(F.min(F.when(inside, v)).alias("lower_whisker"),
                              F.max(F.when(inside, v)).alias("upper_whisker"),
                              F.count_if(~inside).alias("outliers")))
     return (q.join(w, group)
-            .select(group, F.col("n").cast("bigint"), "q1", "median", "q3",
+            .select(*group, F.col("n").cast("bigint"), "q1", "median", "q3",
                     F.col("lower_whisker").cast("double"), F.col("upper_whisker").cast("double"),
                     F.col("outliers").cast("bigint")))
 

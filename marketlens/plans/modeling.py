@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.operators import stats as ST
-from marketlens.operators.joins import maybe_broadcast
 from marketlens.operators.ml import features as FT
 from marketlens.operators.ml import models as MD
 from marketlens.operators.ml.bundle import load_bundle, save_bundle, scoring_pipeline
@@ -23,7 +22,7 @@ from marketlens.operators.ml.metrics import classification_report, regression_re
 from marketlens.operators.split import assign_split
 from marketlens.plans.catalog import processed_catalog
 from marketlens.session import new_output_dir
-from marketlens.sources.sinks import store_parquet
+from marketlens.sources.sinks import cut_lineage, store_parquet
 
 POPULARITY = "popularity_class"
 RATING = "rating"
@@ -141,7 +140,7 @@ def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     train = rows.where(F.col("split") == "train")
     overall = train.select(F.avg(RATING)).scalar()
     per_cat = train.groupBy("category").agg(F.avg(RATING).alias("_cat_mean"))
-    test = rows.where(F.col("split") == "test").join(maybe_broadcast(per_cat), "category", "left")
+    test = rows.where(F.col("split") == "test").join(per_cat, "category", "left")
     pred = test.select(F.col(RATING).alias("label"), F.coalesce("_cat_mean", overall).alias("prediction"))
     return regression_report(pred)
 
@@ -152,27 +151,17 @@ def leakage_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     numeric, _ = FT.role_lists(FT.feature_roles(p, POPULARITY))
     code = F.create_map(*[x for k, v in POPULARITY_CODES.items() for x in (F.lit(k), F.lit(float(v)))])
     y = code[F.col(POPULARITY)]
-    exprs = []
-    for c in numeric:
-        x = F.col(c).cast("double")
-        exprs += [F.count_distinct(x).alias(f"{c}__distinct_count"), F.min(x).alias(f"{c}__min"),
-                  F.max(x).alias(f"{c}__max"), F.avg(x).alias(f"{c}__mean"),
-                  F.stddev_pop(x).alias(f"{c}__std"), ST.pearson(x, y).alias(f"{c}__target_corr")]
-    row = p.agg(*exprs)
-    fields = ["distinct_count", "min", "max", "mean", "std", "target_corr"]
-    long = ST._unpivot_one_row(row, numeric, fields)
-    out = long.select("column_name", F.col("distinct_count").cast("bigint"), "min", "max", "mean", "std",
-                      "target_corr",
-                      F.coalesce(F.abs("target_corr") > 0.9, F.lit(False)).alias("flagged"))
+    long = cut_lineage(p.select(POPULARITY, y.alias("_y"), F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value")) for c in numeric]))
+        .alias("_e")).select(POPULARITY, "_y", "_e.*"))
+    x = F.col("value")
+    out = long.groupBy("column_name").agg(
+        F.count_distinct(x).alias("distinct_count"), F.min(x).alias("min"), F.max(x).alias("max"),
+        F.avg(x).alias("mean"), F.stddev_pop(x).alias("std"), ST.pearson(x, F.col("_y")).alias("target_corr"))
+    out = out.withColumn("flagged", F.coalesce(F.abs("target_corr") > 0.9, F.lit(False)))
     classes = p.groupBy(POPULARITY).count().orderBy(F.desc("count"), POPULARITY).limit(10).select(POPULARITY)
-    per_class = p.join(F.broadcast(classes), POPULARITY, "left_semi")
-    boxes = None
-    for c in numeric:
-        b = ST.box_stats(per_class.select(POPULARITY, F.col(c).cast("double").alias("value")), POPULARITY, "value")
-        b = b.select(F.lit(c).alias("column_name"), "*")
-        boxes = b if boxes is None else boxes.unionByName(b)
-    if boxes is not None:
-        store_parquet(spark, boxes, "leakage_box_stats")
+    per_class = long.join(F.broadcast(classes), POPULARITY, "left_semi")
+    store_parquet(spark, ST.box_stats(per_class, ["column_name", POPULARITY], "value"), "leakage_box_stats")
     return out
 
 

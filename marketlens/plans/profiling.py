@@ -103,9 +103,17 @@ def eda_report(p: DataFrame) -> DataFrame:
          .unionByName(ST.histogram(installs.where(F.col("installs") > 0), "installs", 50, "positive")),
          ["variant", "bin"]),
         ("rating_by_category", ST.box_stats(ST.top_category_rows(p, 15), "category", "rating"), ["category"]),
+        ("rating_by_content_rating", ST.box_stats(ST.top_category_rows(p, 15), "content_rating", "rating"),
+         ["content_rating"]),
         ("permission_stats", ST.permission_stats(p), ["permission_count"]),
         ("permission_correlations", PR.permission_correlations(p), ["column_a", "column_b"]),
         ("correlations", PR.correlation_matrix(p), ["column_a", "column_b"]),
+        ("rank_correlations", PR.rank_correlations(p, PROFILE_NUMERIC), ["column_a", "column_b"]),
+        ("categorical_associations", PR.categorical_associations(p, PROFILE_CATEGORICAL), ["column_a", "column_b"]),
+        ("mixed_associations", PR.mixed_associations(p, PROFILE_NUMERIC, PROFILE_CATEGORICAL),
+         ["numeric_column", "categorical_column"]),
+        ("interactions", PR.interaction_grid(p, PROFILE_NUMERIC, ["rating", "installs", "popularity_class"]),
+         ["x_column", "y_column", "x_bin", "y_bin"]),
         ("missingness", PR.missingness_patterns(p).withColumn("null_columns", F.array_join("null_columns", ",")),
          ["null_columns"]),
         ("top_categories", ST.top_categories(p, 10), ["rank"]),

@@ -10,7 +10,7 @@ from marketlens.operators import sentiment as SE
 from marketlens.plans.catalog import processed_catalog
 from marketlens.session import new_output_dir
 from marketlens.sources import tables
-from marketlens.sources.sinks import store_parquet, write_csv
+from marketlens.sources.sinks import cut_lineage, store_parquet, write_csv
 
 
 def _reviews(spark, data_dir):
@@ -48,8 +48,17 @@ def flat_review_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flat_review_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-app sentiment of the flat review export (apps with at least five kept reviews)."""
-    return R.app_sentiment_summary(flat_review_scores(spark, data_dir))
+    """Per-app sentiment of the flat review export (apps with at least five kept reviews).
+
+    Stored beside it: the scores, the count and distribution of labels, and the
+    best and worst apps. All are made from the stored scores, so reviews are
+    scored once.
+    """
+    scores = store_parquet(spark, flat_review_scores(spark, data_dir), "flat_review_scores")
+    store_parquet(spark, R.sentiment_distribution(scores), "sentiment_distribution")
+    summary = store_parquet(spark, R.app_sentiment_summary(scores), "flat_review_sentiment")
+    store_parquet(spark, R.sentiment_extremes(summary), "sentiment_extremes")
+    return summary
 
 
 def sentiment_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,11 +66,13 @@ def sentiment_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sentiment_examples(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.sentiment_examples(flat_review_scores(spark, data_dir), tables.reviews(spark, data_dir))
+    scores = store_parquet(spark, flat_review_scores(spark, data_dir), "flat_review_scores")
+    return R.sentiment_examples(scores, tables.reviews(spark, data_dir))
 
 
 def sentiment_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.sentiment_extremes(flat_review_sentiment(spark, data_dir))
+    summary = R.app_sentiment_summary(flat_review_scores(spark, data_dir))
+    return R.sentiment_extremes(cut_lineage(summary))
 
 
 def category_sentiment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +86,7 @@ def nested_review_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nested_review_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every nested review, store it, and write it as a CSV export with a header.
+    """Score every nested review, store the scores and their summary by app, and write a CSV export with a header.
 
     The export is a folder of CSV part files written by every task in
     parallel, each with the header line; read with ``header`` it is the same
@@ -85,6 +96,7 @@ def nested_review_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = store_parquet(spark, nested_review_scores(spark, data_dir), "nested_review_scores")
     public = stored.select("app_id", "position", "review_text", *SE.ANALYSIS_COLUMNS)
     write_csv(public, new_output_dir(spark, "nested_review_scores_csv"))
+    store_parquet(spark, R.app_sentiment_rollup(stored), "app_sentiment_rollup")
     return public
 
 

@@ -15,6 +15,8 @@ checkpoint replays every batch whose commit was not recorded.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -48,27 +50,43 @@ def commit_batch(df: DataFrame, table: str, batch_id: int) -> None:
      .write.mode("errorifexists").parquet(f"{table}/commits/{batch_id}-{attempt}"))
 
 
-def committed(spark: SparkSession, table: str, schema: str) -> DataFrame:
-    """Rows of the first committed attempt of every batch."""
+def _read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
     try:
-        commits = spark.read.option("recursiveFileLookup", True).parquet(f"{table}/commits")
-    except AnalysisException as missing:  # nothing is committed yet; other faults must show
+        return spark.read.option("recursiveFileLookup", True).parquet(path)
+    except AnalysisException as missing:  # nothing is written yet; other faults must show
         if missing.getCondition() != "PATH_NOT_FOUND":
             raise
+        return None
+
+
+def committed(spark: SparkSession, table: str, schema: str, after: int = -1) -> DataFrame:
+    """Rows of the first committed attempt of every batch later than ``after``."""
+    commits = _read_if_written(spark, f"{table}/commits")
+    if commits is None:
         return spark.createDataFrame([], schema)
-    chosen = commits.groupBy("batch").agg(F.min("attempt").alias("attempt"))
+    chosen = commits.where(F.col("batch") > after).groupBy("batch").agg(F.min("attempt").alias("attempt"))
     data = spark.read.option("basePath", f"{table}/data").parquet(f"{table}/data")
     data = data.withColumn("batch", F.col("batch").cast("bigint")).withColumn("attempt", F.col("attempt").cast("string"))
-    return data.join(chosen, ["batch", "attempt"], "left_semi").drop("batch", "attempt")
+    return data.where(F.col("batch") > after).join(chosen, ["batch", "attempt"], "left_semi").drop("batch", "attempt")
+
+
+@contextmanager
+def _scored(batch: DataFrame, lexicon: DataFrame, language_words: DataFrame) -> Iterator[DataFrame]:
+    """A micro-batch with its scores, kept while in use so that its source and state are read once."""
+    batch = batch.persist()
+    try:
+        scored = SE.analyze_text(batch, ["review_id"], "review_text", lexicon, language_words)
+        yield batch.select("review_id", "app_name", "posted_at").join(scored, "review_id")
+    finally:
+        batch.unpersist()
 
 
 def score_reviews(stream: DataFrame, table: str, checkpoint: str, lexicon: DataFrame,
                   language_words: DataFrame, available_now: bool = True):
     """Start the scoring stream; scored rows are appended to ``table``."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        scored = SE.analyze_text(batch, ["review_id"], "review_text", lexicon, language_words)
-        out = batch.select("review_id", "app_name", "posted_at").join(scored, "review_id")
-        commit_batch(out.select(*SCORE_COLUMNS), table, batch_id)
+        with _scored(batch, lexicon, language_words) as rows:
+            commit_batch(rows.select(*SCORE_COLUMNS), table, batch_id)
 
     writer = first_arrivals(stream).writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -85,14 +103,18 @@ def scored_reviews(spark: SparkSession, table: str) -> DataFrame:
 
 
 def count_labels(stream: DataFrame, table: str, checkpoint: str, lexicon: DataFrame,
-                 language_words: DataFrame, available_now: bool = True):
-    """Start the running-count stream: each batch commits its per-(app, label) increments."""
+                 language_words: DataFrame, available_now: bool = True, fold_every: int = 20):
+    """Start the running-count stream: each batch commits its per-(app, label) increments.
+
+    Every ``fold_every`` batches the increments are folded into the current
+    table, so a read never sums more than that many.
+    """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        scored = SE.analyze_text(batch, ["review_id"], "review_text", lexicon, language_words)
-        rows = batch.select("review_id", "app_name", "posted_at").join(scored, "review_id")
-        delta = rows.groupBy("app_name", "sentiment_label").agg(
-            F.count(F.lit(1)).alias("reviews"), F.max("posted_at").alias("last_posted_at"))
-        commit_batch(delta, table, batch_id)
+        with _scored(batch, lexicon, language_words) as rows:
+            commit_batch(rows.groupBy("app_name", "sentiment_label").agg(
+                F.count(F.lit(1)).alias("reviews"), F.max("posted_at").alias("last_posted_at")), table, batch_id)
+        if batch_id % fold_every == fold_every - 1:
+            fold_counts(batch.sparkSession, table, batch_id)
 
     writer = first_arrivals(stream).writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -103,7 +125,19 @@ COUNTS_SCHEMA = "app_name string, sentiment_label string, reviews bigint, last_p
 
 
 def current_counts(spark: SparkSession, table: str) -> DataFrame:
-    """The current counts: committed increments summed per (app, label)."""
-    deltas = committed(spark, table, COUNTS_SCHEMA)
-    return deltas.groupBy("app_name", "sentiment_label").agg(
+    """The current counts: the last folded table plus the increments committed since."""
+    folds = _read_if_written(spark, f"{table}/folds")
+    last = folds.orderBy(F.desc("batch"), "path").first() if folds is not None else None
+    rows = committed(spark, table, COUNTS_SCHEMA, last.batch if last else -1)
+    if last:
+        rows = rows.unionByName(spark.read.schema(COUNTS_SCHEMA).parquet(last.path))
+    return rows.groupBy("app_name", "sentiment_label").agg(
         F.sum("reviews").cast("bigint").alias("reviews"), F.max("last_posted_at").alias("last_posted_at"))
+
+
+def fold_counts(spark: SparkSession, table: str, batch_id: int) -> None:
+    """Write the counts up to ``batch_id``, the last committed batch, as the table that readers start from."""
+    path = f"{table}/current/{batch_id}-{uuid.uuid4().hex}"
+    current_counts(spark, table).write.mode("errorifexists").parquet(path)
+    (spark.createDataFrame([(batch_id, path)], "batch bigint, path string")
+     .write.mode("append").parquet(f"{table}/folds"))
