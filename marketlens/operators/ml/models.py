@@ -16,6 +16,7 @@ boosting grows one tree per round, where the cache costs more than it saves.
 
 from __future__ import annotations
 
+import logging
 import random
 import statistics
 from concurrent.futures import ThreadPoolExecutor
@@ -33,6 +34,8 @@ from marketlens.operators.ml.metrics import accuracy_and_f1, rmse_and_r2
 from marketlens.operators.ordering import dense_ordinal, ordinal_within
 from marketlens.sources.sinks import cut_lineage
 
+logger = logging.getLogger(__name__)
+
 CLASSIFIERS = ["logistic_classifier", "forest_classifier", "boosted_classifier"]
 REGRESSORS = ["linear_regressor", "forest_regressor", "boosted_regressor"]
 
@@ -48,14 +51,21 @@ LOGISTIC_C = 1.0
 FOREST_SPACE = {"numTrees": (50, 300, True), "maxDepth": (3, 20, True), "minInstancesPerNode": (1, 5, True)}
 BOOSTING_SPACE = {"maxIter": (50, 300, True), "maxDepth": (3, 10, True), "stepSize": (0.01, 0.3, False),
                   "subsamplingRate": (0.6, 1.0, False)}
+# The strength of the squared penalty of linear and logistic models, as a power of ten.
+PENALTY_SPACE = {"penaltyExponent": (-6.0, 0.0, False)}
+SPACES = {"forest": FOREST_SPACE, "boosting": BOOSTING_SPACE, "penalty": PENALTY_SPACE}
+FAMILIES = {"forest": ("forest_classifier", "forest_regressor"),
+            "boosting": ("boosted_classifier", "boosted_regressor"),
+            "penalty": ("logistic_classifier", "linear_regressor")}
 
 
 def make_estimator(name: str, n_train: int, params: dict | None = None):
     """An MLlib estimator for a model name, reading ``features`` and ``label``."""
     params = dict(params or {})
+    penalty = 10.0 ** params["penaltyExponent"] if "penaltyExponent" in params else None
     if name == "logistic_classifier":
         # C x sum(log loss) + |w|^2 / 2 equals MLlib's mean loss + (1 / (C n)) |w|^2 / 2.
-        return LogisticRegression(family="multinomial", regParam=1.0 / (LOGISTIC_C * max(n_train, 1)),
+        return LogisticRegression(family="multinomial", regParam=penalty or 1.0 / (LOGISTIC_C * max(n_train, 1)),
                                   elasticNetParam=0.0, maxIter=1000, standardization=False, tol=1e-9)
     if name == "forest_classifier":
         p = {"numTrees": FOREST_TREES, "maxDepth": FOREST_DEPTH, **params}
@@ -65,7 +75,9 @@ def make_estimator(name: str, n_train: int, params: dict | None = None):
         return OneVsRest(classifier=GBTClassifier(seed=SEED, maxMemoryInMB=TREE_MEMORY_MB, **_ints(params)),
                          parallelism=3)
     if name == "linear_regressor":
-        return LinearRegression(regParam=0.0, solver="auto")
+        # Dependent columns (all levels of a category) send the fit to an iterative solver over the
+        # small covariance matrix, which needs a tight tolerance to reach the least squares.
+        return LinearRegression(regParam=penalty or 0.0, solver="auto", maxIter=20_000, tol=1e-14)
     if name == "forest_regressor":
         p = {"numTrees": FOREST_TREES, "maxDepth": FOREST_DEPTH, **params}
         return RandomForestRegressor(featureSubsetStrategy="all", seed=SEED, cacheNodeIds=True,
@@ -181,7 +193,7 @@ def leaderboard(folds: list[Fold], task: str, models: list[str]) -> list[tuple]:
 
 def sample_params(family: str, trials: int, seed: int = SEED) -> list[dict]:
     """Seeded random draws from the family's search space, every value within its range."""
-    space = FOREST_SPACE if family == "forest" else BOOSTING_SPACE
+    space = SPACES[family]
     rng = random.Random(seed)
     draws = []
     for _ in range(trials):
@@ -193,19 +205,28 @@ def sample_params(family: str, trials: int, seed: int = SEED) -> list[dict]:
 
 
 def family_model(family: str, classification: bool) -> str:
-    if family == "forest":
-        return "forest_classifier" if classification else "forest_regressor"
-    return "boosted_classifier" if classification else "boosted_regressor"
+    return FAMILIES[family][0 if classification else 1]
+
+
+def model_family(name: str) -> str:
+    return next(family for family, names in FAMILIES.items() if name in names)
 
 
 def random_search(folds: list[Fold], family: str, classification: bool, trials: int = 30,
                   seed: int = SEED, parallel: int = 4) -> list[tuple]:
-    """(trial, params, score, is_best): mean 5-fold weighted F1 or R-squared per trial."""
+    """(trial, params, score, is_best): mean 5-fold weighted F1 or R-squared per trial.
+
+    A trial whose fit fails has no score; the others go on.
+    """
     name = family_model(family, classification)
     draws = sample_params(family, trials, seed)
 
     def run(i):
-        scores = [s[2] for s in fold_scores(folds, name, classification, draws[i])]
+        try:
+            scores = [s[2] for s in fold_scores(folds, name, classification, draws[i])]
+        except Exception:
+            logger.exception("trial %d of %s failed: %s", i + 1, name, draws[i])
+            scores = [None]
         return (i + 1, draws[i], statistics.fmean(scores) if None not in scores else None)
 
     with ThreadPoolExecutor(max_workers=parallel) as pool:

@@ -43,7 +43,7 @@ class SplitResult:
 def split_and_store(spark: SparkSession, processed: DataFrame, **kwargs) -> SplitResult:
     """Assign splits, store all processed columns partitioned by split, audit."""
     assigned = assign_split(processed, **kwargs)
-    stored = store_parquet(spark, assigned, "catalog_splits", partition_by=["split"])
+    stored = store_parquet(spark, assigned, "catalog_splits", partition_by=["split"], publish=True)
     parts = {s: stored.where(F.col("split") == s) for s in SPLITS}
     audit = split_audit(stored)
     return SplitResult(stored, parts["train"], parts["valid"], parts["test"], audit)

@@ -43,7 +43,7 @@ def catalog_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean and derive features, keep one row per app_id, store as Parquet, read back."""
-    return store_parquet(spark, processed_catalog(spark, data_dir), "catalog_processed")
+    return store_parquet(spark, processed_catalog(spark, data_dir), "catalog_processed", publish=True)
 
 
 def installs_table(spark: SparkSession, data_dir: str) -> DataFrame:

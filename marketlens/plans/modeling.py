@@ -264,9 +264,9 @@ def tune_hyperparameters(spark: SparkSession, data_dir: str, family: str = "fore
         results = MD.random_search(folds, family, True, trials)
     finally:
         MD.release(folds)
-    best = [r for r in results if r[3]]
-    if best:
-        _predictions(task, MD.family_model(family, True), params=best[0][1])
+    # Without any scored trial the model keeps its default settings.
+    best = next((r[1] for r in results if r[3]), None)
+    _predictions(task, MD.family_model(family, True), params=best)
     return spark.createDataFrame(results, TRIALS_SCHEMA)
 
 
@@ -283,24 +283,19 @@ class TrainingResult:
 
 
 def train_and_store(spark: SparkSession, task: Task, trials: int = 30) -> TrainingResult:
-    """Compare baselines by 5-fold CV, tune the best (forest or boosting), refit, store, evaluate.
+    """Compare baselines by 5-fold cross-validation, tune the best, refit, store, reload, evaluate.
 
-    A best model outside the tunable families, or a failed search, falls
-    back to the baseline model with its default settings.
+    Forests and boosted trees are tuned over their sizes, linear and logistic
+    models over their penalty. The default settings stay if no trial beats them.
+    The leaderboard and the trials are stored beside the model, and the stored
+    model has to predict what the fitted one does.
     """
     folds = _task_folds(task)
     try:
         board = task_leaderboard(task, folds)
-        best = [r for r in board if r[5]][0][1]
-        family = "forest" if "forest" in best else "boosting" if "boosted" in best else None
-        results, params = [], {}
-        if family:
-            try:
-                results = MD.random_search(folds, family, task.classification, trials)
-                chosen = [r for r in results if r[3]]
-                params = dict(chosen[0][1]) if chosen else {}
-            except Exception:
-                results, params = [], {}
+        best, baseline = next((r[1], r[2]) for r in board if r[5])
+        results = MD.random_search(folds, MD.model_family(best), task.classification, trials)
+        params = next((dict(r[1]) for r in results if r[3] and r[2] > baseline), {})
     finally:
         MD.release(folds)
     steps = fitted_steps(task)
@@ -320,10 +315,22 @@ def train_and_store(spark: SparkSession, task: Task, trials: int = 30) -> Traini
               if task.classification else "split string, model string, rmse double, r2 double, grade string")
     report = spark.createDataFrame(report_rows, schema)
     folder = new_output_dir(spark, f"model_{task.target}")
-    save_bundle(spark, folder, steps, model, {"model": best, **params}, report)
+    save_bundle(spark, folder, steps, model, {"model": best, **params}, report,
+                leaderboard=spark.createDataFrame(board, LEADERBOARD_SCHEMA),
+                trials=spark.createDataFrame(results, TRIALS_SCHEMA))
+    check_reloaded(folder, steps, model, task.rows.where(F.col("split") == "test"))
     return TrainingResult(best, params, folder, report, board, results, steps, model)
 
 
+def check_reloaded(folder: str, steps: FT.FeatureSteps, model, rows: DataFrame) -> None:
+    """Raise if the model stored in ``folder`` predicts anything else for ``rows`` than ``model``."""
+    fitted = scoring_pipeline(steps, model).transform(rows).select("_row_id", "prediction")
+    reloaded = load_bundle(folder).transform(rows).select("_row_id", F.col("prediction").alias("reloaded"))
+    differing = fitted.join(reloaded, "_row_id").where(~F.col("prediction").eqNullSafe(F.col("reloaded"))).count()
+    if differing:
+        raise ValueError(f"the model stored in {folder} predicts {differing} rows differently")
+
+
 def popularity_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
     return train_and_store(spark, popularity_task(spark, data_dir, store=True)).report
 

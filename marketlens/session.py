@@ -65,6 +65,11 @@ def work_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def table_dir(spark: SparkSession, name: str) -> str:
+    """The folder that holds all versions of a stored table."""
+    return f"{work_root(spark)}/{APP_FOLDER}/{name}"
+
+
 def new_output_dir(spark: SparkSession, name: str) -> str:
     """A fresh, never-used folder for one stored table of one run.
 
@@ -73,4 +78,4 @@ def new_output_dir(spark: SparkSession, name: str) -> str:
     table behind and never removes data it did not make.
     """
     stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
-    return f"{work_root(spark)}/{APP_FOLDER}/{name}/v{stamp}-{uuid.uuid4().hex[:12]}"
+    return f"{table_dir(spark, name)}/v{stamp}-{uuid.uuid4().hex[:12]}"

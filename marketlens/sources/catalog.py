@@ -85,4 +85,4 @@ def ingest_catalog(spark: SparkSession, data_dir: str, store: bool = True,
     unified = unify(tables.listings(spark, data_dir))
     if not store:
         return unified
-    return store_parquet(spark, unified, "catalog_unified")
+    return store_parquet(spark, unified, "catalog_unified", publish=True)

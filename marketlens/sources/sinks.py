@@ -7,22 +7,37 @@ not from a long lineage.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from marketlens.session import new_output_dir, work_root
+from marketlens.session import new_output_dir, table_dir, work_root
 
 
 def store_parquet(spark: SparkSession, df: DataFrame, name: str, path: str | None = None,
-                  partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as Snappy Parquet and return the table read back from storage."""
+                  partition_by: list[str] | None = None, publish: bool = False) -> DataFrame:
+    """Write ``df`` as Snappy Parquet and return the table read back from storage.
+
+    With ``publish``, the new version replaces the one that ``current_table`` reads.
+    """
     path = path or new_output_dir(spark, name)
     writer = df.write.mode("errorifexists").option("compression", "snappy")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+    if publish:
+        record = spark.createDataFrame([(time.time_ns(), path)], "published bigint, path string")
+        record.coalesce(1).write.mode("append").parquet(table_dir(spark, name) + "/current")
     return spark.read.parquet(path)
 
 
+def current_table(spark: SparkSession, name: str) -> DataFrame:
+    """The version of a stored table that was published last."""
+    record = spark.read.parquet(table_dir(spark, name) + "/current").orderBy(F.desc("published"), F.desc("path")).first()
+    return spark.read.parquet(record.path)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """``df`` computed once and saved as a reliable checkpoint in the shared work area.
 
