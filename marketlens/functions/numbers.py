@@ -21,7 +21,7 @@ def safe_ratio(numerator, denominator, default: float = 0.0) -> Column:
 
 def _fixed(x: Column, precision: int) -> Column:
     # Half-up rounding on the decimal form, then fixed decimals without grouping.
-    return F.format_string(f"%.{precision}f", F.round(x, precision))
+    return F.when(x.isNotNull(), F.format_string(f"%.{precision}f", F.round(x, precision)))
 
 
 def compact_number(c, precision: int = 2) -> Column:
