@@ -92,5 +92,14 @@ def head_tail(df: DataFrame, n: int = 10, order: str = "_row_id",
 
 
 def seeded_sample(df: DataFrame, n: int = 10_000, seed: int = 42, key: str = "_row_id") -> DataFrame:
-    """Exactly min(n, rows) rows, chosen by the smallest seeded MD5 of the key."""
-    return df.orderBy(seeded_md5(key, seed)).limit(n)
+    """Exactly min(n, rows) rows, chosen by the smallest seeded MD5 of the key.
+
+    Rows are first counted by the digest's first four digits. Those digits up to
+    which there are n rows bound the choice, so that hardly more than n rows
+    are sorted, however many tasks read the table.
+    """
+    digest = seeded_md5(key, seed)
+    counts = df.groupBy(F.substring(digest, 1, 4).alias("_start")).agg(F.count(F.lit(1)).alias("_n"))
+    so_far = counts.select("_start", F.sum("_n").over(Window.orderBy("_start")).alias("_rows"))
+    last = so_far.select(F.min(F.when(F.col("_rows") >= n, F.col("_start")))).scalar()
+    return df.where(F.substring(digest, 1, 4) <= F.coalesce(last, F.lit("ffff"))).orderBy(digest).limit(n)

@@ -1,9 +1,12 @@
 """Rules of single operators, on small tables with answers worked out by hand."""
 
+import hashlib
+
 import pytest
 
 from marketlens.operators import stats
 from marketlens.operators.dedup import first_per_key
+from marketlens.operators.ordering import seeded_sample
 from marketlens.plans import exploration
 from marketlens.sources import pages
 from marketlens.streaming.reviews import committed
@@ -26,6 +29,22 @@ def test_text_on_both_sides_of_a_script_is_stripped_piece_by_piece(spark):
     assert pages.page_records(page).first().description == "ab"
 
 
+@pytest.mark.parametrize("html, text", [
+    ("<div>a<div> b <div>c</div></div>d</div><div>e</div>", "abcd"), ("<DIV> <b>Fast</b> app", "Fastapp"), ("<p>none</p>", "Unknown"),
+    ("<div></div>", ""), ("<div>&amp;lt; &lt;</div>", "&lt; <"), ("<!-- <div>no</div> --><div>yes</div>", "yes")])
+def test_description_is_the_first_div_with_those_inside(spark, html, text):
+    page = spark.createDataFrame([(1, "u?id=p", html)], "page_id long, url string, html string")
+    row = pages.page_records(page).first()
+    assert (row.app_id, row.name, row.description) == ("p", "Unknown", text)
+
+
+@pytest.mark.parametrize("n", [0, 1, 70, 500])
+def test_sample_has_the_smallest_digests(spark, n):
+    rows = spark.range(300).withColumnRenamed("id", "_row_id")
+    expected = sorted(range(300), key=lambda i: hashlib.md5(f"{i}_42".encode()).hexdigest())[:n]
+    assert sorted(row._row_id for row in seeded_sample(rows, n).collect()) == sorted(expected)
+
+
 def test_box_stats_leave_outliers_outside_the_whiskers(spark):
     rows = spark.createDataFrame([("g", float(v)) for v in (1, 2, 3, 4, 100)], "g string, v double")
     row = stats.box_stats(rows, "g", "v").first()
