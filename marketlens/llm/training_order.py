@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from marketlens.llm.text import mixed
 from marketlens.llm.tokens import binary, encoded, load
-from marketlens.sources.sinks import store_parquet
+from marketlens.session import new_output_dir
+from marketlens.sources.sinks import passing_table
 
 ROUNDS = 6
 
@@ -81,35 +82,45 @@ def sequences(docs: DataFrame, tokenizer: str, length: int = 2048, end: int = 1,
     return docs.mapInArrow(cut, "part int, place bigint, ids binary, n_tokens bigint, doc_ids array<bigint>")
 
 
-def training_order(docs: DataFrame, tokenizer: str, key: int, length: int = 2048, shard_slots: int = 4096) -> DataFrame:
-    """Every sequence of ``docs`` at its slot: slot, shard, place_in_shard, ids, n_tokens, doc_ids, index.
+_ROW = "slot bigint, shard bigint, place_in_shard bigint, ids binary, n_tokens bigint, doc_ids array<bigint>, index bigint"
 
-    Slots run from 0 without gaps, and a shard has ``shard_slots`` of them, so a
-    reader finds slot s as row s % shard_slots of shard s // shard_slots. ``index``
-    is the place before the shuffle. The rows come range-partitioned and sorted by
-    slot. Null texts add only their closing id; no documents give no rows.
+
+def training_order(docs: DataFrame, tokenizer: str, key: int, length: int = 2048, shard_slots: int = 4096, path: str | None = None) -> DataFrame:
+    """Writes every sequence of ``docs`` at its slot into shards and reads them back.
+
+    Columns: slot, shard, place_in_shard, ids, n_tokens, doc_ids, index. Slots run
+    from 0 without gaps. A shard is one file of ``shard_slots`` of them, the last
+    one perhaps shorter, so a reader finds slot s as row s % shard_slots of shard
+    s // shard_slots. ``index`` is the place before the shuffle. Null texts add
+    only their closing id; no documents give no rows. The shards go to ``path``,
+    a new folder, by default in the session's work area; ``read_from`` resumes there.
     """
-    stored = store_parquet(docs.sparkSession, sequences(docs, tokenizer, length), "token_sequences")
-    counts = stored.groupBy("part").agg(F.count("*").alias("n"))
-    before = F.coalesce(F.sum("n").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    offsets = counts.select("part", before.alias("before"))
-    total = stored.count()
+    spark = docs.sparkSession
+    path = path or new_output_dir(spark, "training_shards")
+    with passing_table(spark, sequences(docs, tokenizer, length), "token_sequences") as stored:
+        counts = stored.groupBy("part").agg(F.count("*").alias("n"))
+        before = F.coalesce(F.sum("n").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+        offsets = counts.select("part", before.alias("before"))
+        total = stored.count()
 
-    @F.pandas_udf("bigint")
-    def slot(index: pd.Series) -> pd.Series:
-        return pd.Series(permuted(index.to_numpy(), total, key))
+        @F.pandas_udf("bigint")
+        def slot(index: pd.Series) -> pd.Series:
+            return pd.Series(permuted(index.to_numpy(), total, key))
 
-    placed = stored.join(F.broadcast(offsets), "part").withColumn("index", F.col("before") + F.col("place")).withColumn("slot", slot("index"))
-    return placed.repartitionByRange("slot").sortWithinPartitions("slot").select(
-        "slot", F.floor(F.col("slot") / shard_slots).alias("shard"), (F.col("slot") % shard_slots).alias("place_in_shard"),
-        "ids", "n_tokens", "doc_ids", "index")
+        placed = stored.join(F.broadcast(offsets), "part").withColumn("index", F.col("before") + F.col("place")).withColumn("slot", slot("index"))
+        write_shards(placed.select(
+            "slot", F.floor(F.col("slot") / shard_slots).alias("shard"), (F.col("slot") % shard_slots).alias("place_in_shard"),
+            "ids", "n_tokens", "doc_ids", "index"), path, -(-total // shard_slots))
+    return read_from(spark, path, 0, shard_slots)
 
 
-def write_shards(ordered: DataFrame, path: str) -> None:
-    """Writes a folder for each shard; its rows have one size and stand in slot order."""
-    ordered.write.partitionBy("shard").parquet(path)
+def write_shards(placed: DataFrame, path: str, shards: int) -> None:
+    """Writes a folder with one file for each of ``shards``; its rows have one size and stand in slot order."""
+    whole = placed.repartitionById(max(1, shards), F.col("shard").cast("int")).sortWithinPartitions("shard", "slot")
+    whole.write.option("compression", "zstd").partitionBy("shard").parquet(path)
 
 
 def read_from(spark: SparkSession, path: str, slot: int, shard_slots: int = 4096) -> DataFrame:
-    """What training has yet to read once it has read all slots before ``slot``; earlier shards aren't opened."""
-    return spark.read.parquet(path).where((F.col("shard") >= slot // shard_slots) & (F.col("slot") >= slot))
+    """What training has yet to read once it has read all slots before ``slot``, in order; earlier shards aren't opened."""
+    rows = spark.read.schema(_ROW).parquet(path).where((F.col("shard") >= slot // shard_slots) & (F.col("slot") >= slot))
+    return rows.select("slot", "shard", "place_in_shard", "ids", "n_tokens", "doc_ids", "index").orderBy("slot")

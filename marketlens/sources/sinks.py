@@ -8,6 +8,8 @@ not from a long lineage.
 from __future__ import annotations
 
 import time
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +34,17 @@ def store_parquet(spark: SparkSession, df: DataFrame, name: str, path: str | Non
     return spark.read.parquet(path)
 
 
+@contextmanager
+def passing_table(spark: SparkSession, df: DataFrame, name: str) -> Iterator[DataFrame]:
+    """``df`` stored in a new folder for as long as the ``with`` block runs, which must use it up."""
+    path = new_output_dir(spark, name)
+    try:
+        yield store_parquet(spark, df, name, path)
+    finally:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def current_table(spark: SparkSession, name: str) -> DataFrame:
     """The version of a stored table that was published last."""
     record = spark.read.parquet(table_dir(spark, name) + "/current").orderBy(F.desc("published"), F.desc("path")).first()

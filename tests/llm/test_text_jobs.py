@@ -8,6 +8,7 @@ import re
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 import xxhash
 from tokenizers import Tokenizer
@@ -135,6 +136,15 @@ def test_tokens_packing_and_training_order_keep_every_id(docs):
     assert sorted(flat.tolist()) == sorted(i for ids, n in whole.items() for i in ids * n)
 
 
+def test_training_resumes_within_a_shard(docs, tmp_path):
+    path = str(tmp_path / "shards")
+    ordered = training_order.training_order(docs, tokens.vocabulary_path(), key=5, length=32, shard_slots=10, path=path).collect()
+    assert training_order.read_from(docs.sparkSession, path, 25, shard_slots=10).collect() == ordered[25:]
+    for shard in range(-(-len(ordered) // 10)):
+        file, = (tmp_path / "shards" / f"shard={shard}").glob("*.parquet")
+        assert pq.ParquetFile(file).read(["slot"])["slot"].to_pylist() == [row.slot for row in ordered[10 * shard:10 * shard + 10]]
+
+
 @pytest.mark.parametrize("total", [1, 2, 5, 1000, 4097])
 def test_keyed_shuffle_is_a_permutation(total):
     assert sorted(training_order.permuted(np.arange(total), total, 3)) == list(range(total))
