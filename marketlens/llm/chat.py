@@ -22,12 +22,11 @@ def unescaped(text: Column) -> Column:
 def reply_examples(conversations: DataFrame) -> DataFrame:
     """One row for each assistant turn of ``conversations (conv_id, turn, role, text)``, its own training example.
 
-    The model sees ``context`` and learns ``reply``. To store each text once, and
-    not once for every later reply, ``context`` starts where the previous example
-    ends: an example's whole context is ``context``, ``reply`` and END of all
-    examples before it, then its own ``context`` (see ``whole_contexts``), of
-    ``context_chars`` characters. ``example`` counts from 1 in each conversation.
-    Turns after the last reply make a closing row without a reply.
+    The model sees ``context``, all turns before the reply, and learns ``reply``.
+    ``context_chars`` is the context's length; ``example`` counts from 1 in each
+    conversation. Turns after the last reply make a closing row without a reply,
+    whose context is the whole conversation. As each context repeats the earlier
+    ones, the result grows with the square of a conversation's length.
 
     Turns are ordered by turn, then role and text, null first. Repeated rows are
     turns of their own. Null texts and roles count as empty; rows with a null
@@ -45,19 +44,9 @@ def reply_examples(conversations: DataFrame) -> DataFrame:
         F.when(is_reply, escaped(F.col("text"))).alias("reply"))
     context = F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("place", "piece"))), lambda x: x["piece"]), "")
     examples = pieces.groupBy("conv_id", "example").agg(context.alias("context"), F.max("reply").alias("reply"))
-    own = F.length("context") + F.coalesce(F.length("reply") + len(END), F.lit(0))
-    before = F.sum(own).over(Window.partitionBy("conv_id").orderBy("example").rowsBetween(Window.unboundedPreceding, -1))
-    return examples.withColumn("context_chars", F.coalesce(before, F.lit(0)) + F.length("context"))
-
-
-def whole_contexts(examples: DataFrame) -> DataFrame:
-    """``examples`` with all preceding turns written out in ``context``, closing rows left out.
-
-    The result grows with the square of a conversation's length.
-    """
     before = Window.partitionBy("conv_id").orderBy("example").rowsBetween(Window.unboundedPreceding, -1)
     earlier = F.array_join(F.collect_list(F.concat("context", "reply", F.lit(END))).over(before), "")
-    return examples.withColumn("context", F.concat(earlier, "context")).where("reply is not null")
+    return examples.withColumn("context", F.concat(earlier, "context")).withColumn("context_chars", F.length("context").cast("bigint"))
 
 
 def read_back(examples: DataFrame) -> DataFrame:
@@ -66,8 +55,8 @@ def read_back(examples: DataFrame) -> DataFrame:
     ``learned`` is all text that the model learns, in order.
     """
     text = F.concat("context", F.coalesce(F.concat("reply", F.lit(END)), F.lit("")))
-    whole = examples.groupBy("conv_id").agg(F.sort_array(F.collect_list(F.struct("example", text.alias("text"), "reply"))).alias("parts"))
-    formatted = F.array_join(F.transform("parts", lambda x: x["text"]), "")
+    whole = examples.groupBy("conv_id").agg(
+        F.max_by(text, "example").alias("formatted"), F.sort_array(F.collect_list(F.struct("example", "reply"))).alias("parts"))
     learned = F.array_join(F.transform("parts", lambda x: unescaped(F.coalesce(x["reply"], F.lit("")))), "")
 
     def turn(x: Column) -> Column:
@@ -77,7 +66,7 @@ def read_back(examples: DataFrame) -> DataFrame:
         return F.struct(role.alias("role"), unescaped(F.substr(x, F.length(line) + 2)).alias("text"))
 
     turns = F.transform(F.filter(F.split("formatted", END), lambda x: x != ""), turn)
-    return (whole.select("conv_id", formatted.alias("formatted"), learned.alias("learned"))
+    return (whole.select("conv_id", "formatted", learned.alias("learned"))
             .select("conv_id", "formatted", turns.alias("turns"), "learned"))
 
 

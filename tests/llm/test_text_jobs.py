@@ -191,10 +191,19 @@ def test_chat_examples_read_back_and_teach_only_replies(spark):
     told = {row.conv_id: row for row in chat.read_back(examples).collect()}
     assert [tuple(turn) for turn in told[1].turns] == [(role, text or "") for _, _, role, text in rows[:5]]
     assert told[1].learned == forged + "b\\" and [tuple(turn) for turn in told[None].turns] == [("", "")]
-    whole = {row.example: row for row in chat.whole_contexts(examples).collect()}
+    whole = {row.example: row for row in examples.collect() if row.conv_id == 1}
     assert told[1].formatted.startswith(whole[2].context + whole[2].reply) and len(whole[2].context) == whole[2].context_chars
 
 
+def test_chat_examples_hold_all_preceding_turns(spark):
+    # Made-up turns.
+    turns = [("user", "a"), ("assistant", "b"), ("user", "c"), ("assistant", "d"), ("assistant", "e"), ("user", "f")]
+    told = ["".join(f"<turn {role}>\n{text}\n</turn>\n" for role, text in turns[:i]) for i in range(len(turns) + 1)]
+    rows = chat.reply_examples(spark.createDataFrame([(1, i, *turn) for i, turn in enumerate(turns)], "conv_id long, turn long, role string, text string"))
+    assert [(row.context, row.reply) for row in rows.orderBy("example").collect()] == [
+        (told[i] + "<turn assistant>\n", turns[i][1]) for i in (1, 3, 4)] + [(told[6], None)]
+
+
 def test_known_texts_are_likelier_than_new_words(spark, docs):
     table = docs.selectExpr("doc_id", "text", "doc_id % 3 != 0 as learn")
     rows = context_mixing.score_texts(table, block_bytes=3000).collect()
