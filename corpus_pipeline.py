@@ -23,9 +23,17 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents in no known language, and names the language of those that lack one."""
-    found = language.identify(docs, language.learn_profiles(docs)).where(F.col("lang_pred") != language.UNKNOWN)
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    """Drops documents in no known language, and names the language of those that lack one.
+
+    A text far from all profiles stays if it names the language that it is nearest
+    to. If no document names its language, none is known, and all stay.
+    """
+    profiles = language.learn_profiles(docs)
+    if not profiles.languages:
+        return docs
+    found = language.identify(docs, profiles)
+    known = language.recognised() | (F.col("lang_pred") != language.UNKNOWN) & F.col("lang").eqNullSafe(F.col("lang_pred"))
+    return found.where(known).withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -14,13 +14,15 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.llm.text import buffer, chunks
 
 DIMENSIONS, SEED = 4096, 11
 UNKNOWN = "und"
+#: Texts of LETTERS letters or more in a language without a profile rarely have a cosine of FLOOR; shorter known ones have less.
+FLOOR, LETTERS = 0.3, 160
 _BITS = 21  # of a code point
 
 
@@ -140,3 +142,9 @@ def identify(docs: DataFrame, profiles: Profiles) -> DataFrame:
             yield batch.append_column("lang_pred", pa.array(names[best], pa.string())).append_column("lang_score", pa.array(score))
 
     return docs.mapInArrow(predict, docs.select("*", F.lit("").alias("lang_pred"), F.lit(0.0).alias("lang_score")).schema)
+
+
+def recognised() -> Column:
+    """Whether a text that ``identify`` saw is near enough to its profile to be in that language; the floor falls with the letters of a short one."""
+    letters = F.length(F.regexp_replace("text", r"\P{L}+", ""))
+    return (F.col("lang_pred") != UNKNOWN) & (F.col("lang_score") >= FLOOR * F.least(F.lit(1.0), letters / LETTERS))

@@ -11,8 +11,10 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from marketlens.llm import (
     bk_tree, chat, components, context_mixing, decontamination, fm_index, language, neighbours, packing, sharding,
     simhash, tokens, toxicity, training_order)
@@ -160,6 +162,18 @@ def test_languages_of_held_out_texts(spark, docs):
     assert {row.lang_pred for row in language.identify(docs, nothing).collect()} == {"und"}
 
 
+def test_pipeline_drops_unknown_languages_only(spark):
+    german = "der die das und ist nicht ein schöner langer weg über alte steine zum haus".split()
+    finnish = "hyvää huomenta kaikille jotka kävelevät järven rannalla pitkin kylmää polkua".split()
+    known = [(i, prose(i, 40), "en") for i in range(20)] + [(20 + i, prose(i, 40, german), "de") for i in range(20)]
+    new = [(50, prose(99, 50, finnish), None), (51, prose(98, 50, german), None), (52, "the cat sat", None), (53, "12 !", None)]
+    table = spark.createDataFrame(known + new, "doc_id long, text string, lang string")
+    kept = {row.doc_id: row.lang for row in corpus_pipeline.keep_languages(spark, table, "").collect()}
+    assert kept == {i: lang for i, _, lang in known} | {51: "de", 52: "en"}
+    unnamed = table.withColumn("lang", F.lit(None).cast("string"))
+    assert corpus_pipeline.keep_languages(spark, unnamed, "").count() == len(known + new)
+
+
 def test_toxicity_is_learned_from_few_labels(spark, docs):
     rows = [(i, " ".join([prose(i, 30), *random.Random(i).sample(["blorf", "zwick", "grumpf"], 2 if i % 5 == 0 else 0)]), int(i % 5 == 0)) for i in range(300)]
     table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
