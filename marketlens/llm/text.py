@@ -65,10 +65,10 @@ def buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
-def words(texts: pa.Array, kind: np.ndarray) -> Words:
-    """Words of each text with A-Z lower-cased; ``kind`` says which bytes belong to words."""
+def words(texts: pa.Array, kind: np.ndarray, lower: bool = True) -> Words:
+    """Words of each text, A-Z lower-cased unless ``lower`` is false; ``kind`` says which bytes belong to words."""
     data, offsets = buffer(texts)
-    data = _LOWER[data]
+    data = _LOWER[data] if lower else data
     inside = np.zeros(len(data) + 1, bool)
     inside[1:] = kind[data]
     edges = np.flatnonzero(inside[1:] != inside[:-1])
@@ -90,6 +90,20 @@ def hashes(found: Words) -> np.ndarray:
     return mixed(value)
 
 
+def joined(found: Words, keep: np.ndarray) -> pa.Array:
+    """The kept words of each text, with one space between them; ``keep`` has a flag for each word."""
+    kept = np.flatnonzero(keep)
+    text = np.searchsorted(found.first, kept, side="right")
+    last = np.append(text[1:] != text[:-1], True)[:len(kept)]
+    data, edges = found.data.copy(), np.zeros(len(found.data) + 1, np.int8)
+    data[found.ends] = 32  # a word takes the byte after it along, unless it is the last
+    edges[found.starts[kept]] += 1
+    edges[found.ends[kept] + 1 - last] -= 1
+    taken = np.cumsum(edges[:-1], dtype=np.int8).astype(bool)
+    offsets = np.concatenate(([0], np.cumsum(taken, dtype=np.int64)))[found.offsets]
+    return pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(data[taken])).cast(pa.string())
+
+
 def mixed(value: np.ndarray) -> np.ndarray:
     """Spreads 64-bit values so that any of their bits can serve as a hash."""
     value = (value ^ (value >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
