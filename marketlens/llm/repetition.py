@@ -16,10 +16,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from marketlens.llm.cover_index import CoverIndex, alike
-from marketlens.llm.text import SPACED, Words, chunks, hashes, joined, ranges, words
+from marketlens.llm.frames import with_text_columns
+from marketlens.llm.text import SPACED, Words, hashes, joined, ranges, words
 
 RUNS = "array<struct<start:bigint,length:bigint,period:bigint>>"
 _RUN = pa.struct([(name, pa.int64()) for name in ("start", "length", "period")])
@@ -118,23 +118,18 @@ def find_runs(docs: DataFrame, repeats: int = 4, shortest: int = 6) -> DataFrame
     depend on each other, so repeated ones get equal results. Older columns of
     these names are replaced.
     """
-    docs = docs.drop("runs", "collapsed")
-    schema = StructType([*docs.schema.fields, *StructType.fromDDL(f"runs {RUNS}, collapsed string").fields])
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches):
-            found = words(batch["text"], SPACED, lower=False)
-            runs = text_runs(found, repeats, shortest)
-            text, start, length, period = runs.T
-            dropped = np.zeros(len(found.starts) + 1, np.int64)
-            np.add.at(dropped, found.first[text] + start + period, 1)
-            np.add.at(dropped, found.first[text] + start + length, -1)
-            rows = pa.StructArray.from_arrays([pa.array(column) for column in (start, length, period)], fields=list(_RUN))
-            listed = pa.ListArray.from_arrays(pa.array(np.searchsorted(text, np.arange(batch.num_rows + 1)), pa.int32()), rows)
-            collapsed = joined(found, np.cumsum(dropped[:-1]) == 0)
-            yield pa.RecordBatch.from_arrays([*batch.columns, listed, collapsed], [*batch.schema.names, "runs", "collapsed"])
-
-    return docs.mapInArrow(add, schema)
+
+    def work(batch: pa.RecordBatch) -> list[pa.Array]:
+        found = words(batch["text"], SPACED, lower=False)
+        text, start, length, period = text_runs(found, repeats, shortest).T
+        dropped = np.zeros(len(found.starts) + 1, np.int64)
+        np.add.at(dropped, found.first[text] + start + period, 1)
+        np.add.at(dropped, found.first[text] + start + length, -1)
+        runs = pa.StructArray.from_arrays([pa.array(column) for column in (start, length, period)], fields=list(_RUN))
+        listed = pa.ListArray.from_arrays(pa.array(np.searchsorted(text, np.arange(batch.num_rows + 1)), pa.int32()), runs)
+        return [listed, joined(found, np.cumsum(dropped[:-1]) == 0)]
+
+    return with_text_columns(docs, f"runs {RUNS}, collapsed string", work)
 
 
 def run_digest(found: DataFrame) -> DataFrame:

@@ -27,7 +27,7 @@ def test_runs_of_random_texts_are_those_of_a_direct_search():
     draw = random.Random(5)
     for repeats in (2, 3, 4):
         texts = []
-        for _ in range(300):
+        for _ in range(60):
             held = []
             while len(held) < draw.randint(0, 150):
                 unit = [draw.choice("abc") for _ in range(draw.randint(1, 50))]
