@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import context_mixing, decontamination, language, neighbours, packing, sharding, simhash, tokens, toxicity, training_order
+from marketlens.llm import context_mixing, decontamination, divergence, language, neighbours, packing, repeats, sharding, simhash, tokens, toxicity, training_order
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -78,3 +78,14 @@ def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     """How probable each document is, learned from six sevenths of them, beside plain word frequencies."""
     docs = _table(spark, folder, "documents").select("doc_id", "text", (~_held_out(7, 2)).alias("learn"))
     return context_mixing.score_texts(docs).withColumn("held_out", ~F.col("learn")).drop("learn")
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How the sources of each language differ, and the words that set each apart."""
+    return divergence.audit_sources(_table(spark, folder, "documents"), least_docs=3, top=200)
+
+
+def unrepeated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document is left without the passages of 20 words that stand earlier in the corpus."""
+    found = repeats.remove_repeats(_table(spark, folder, "documents").select("doc_id", "text"), size=20)
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))

@@ -90,6 +90,13 @@ def hashes(found: Words) -> np.ndarray:
     return mixed(value)
 
 
+def slices(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The strings ``data[start:end]``."""
+    offsets = np.concatenate(([0], np.cumsum(ends - starts, dtype=np.int64)))
+    cut = data[ranges(starts, ends - starts)]
+    return pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(cut)).cast(pa.string())
+
+
 def joined(found: Words, keep: np.ndarray) -> pa.Array:
     """The kept words of each text, with one space between them; ``keep`` has a flag for each word."""
     kept = np.flatnonzero(keep)
