@@ -155,8 +155,9 @@ def remove_repeats(docs: DataFrame, size: int = 20, crowd: int = 10_000) -> Data
     names are replaced.
     """
     mark = "_text_checksum_"
-    docs = docs.withColumn(mark, F.crc32(F.coalesce("text", F.lit(""))))
-    texts = docs.select("doc_id", F.col(mark).alias("mark"), "text")
+    repeated_ids = not docs.groupBy("doc_id").count().where("count > 1").isEmpty()
+    docs = docs.withColumn(mark, F.crc32(F.coalesce("text", F.lit(""))) if repeated_ids else F.lit(0).cast("bigint"))
+    texts = docs.select("doc_id", "text", F.col(mark).alias("mark"))  # in this order both joins can share one shuffle
     anchors = _anchors(texts, size)
     shared = anchors.groupBy("anchor").agg(F.count("*").alias("places")).where("places > 1")
     wanted = (anchors.join(shared, "anchor").groupBy("doc_id", "mark")
