@@ -1,10 +1,9 @@
 """Keep the first row of each key.
 
-Every column has an aggregate of its own, its value at the smallest order, so a
-query that uses few columns reads few columns. Unlike a ``row_number``
-window, the aggregation combines map-side: a key holding a third of all rows
-sends one partial row per input partition, not all of its rows to one task.
-Rows whose key is NULL form one group, as the export's membership test does.
+The smallest order of each key is found from two columns, combined map-side: a key
+holding a third of all rows sends one partial row per input partition. The rows with
+these orders are then picked out of the table, so only columns that a query uses are
+read, and no wide row takes part in an aggregation.
 """
 
 from __future__ import annotations
@@ -14,7 +13,10 @@ from pyspark.sql import functions as F
 
 
 def first_per_key(df: DataFrame, key: str | list[str], order: str) -> DataFrame:
+    """The row of each ``key`` with the smallest ``order``, which must differ for all rows.
+
+    Rows whose key is NULL form one group, as the export's membership test does.
+    """
     keys = [key] if isinstance(key, str) else list(key)
-    others = [c for c in df.columns if c not in keys and c != order]
-    return (df.groupBy(*keys).agg(F.min(order).alias(order), *[F.min_by(c, order).alias(c) for c in others])
-            .select(*df.columns))
+    first = df.groupBy(*keys).agg(F.min(order).alias(order)).select(order)
+    return df.join(first, order, "left_semi").select(*df.columns)

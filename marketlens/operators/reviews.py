@@ -30,9 +30,9 @@ def kept_flat_reviews(reviews: DataFrame, min_chars: int = 10) -> DataFrame:
     return unique_reviews(reviews.where(F.length("review_text") > min_chars))
 
 
-def flat_review_scores(reviews: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Valence scores of every kept review on its raw text, with a label."""
-    keys = ["review_id", "app_name"]
+def flat_review_scores(reviews: DataFrame, lexicon: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
+    """Valence scores of every kept review on its raw text, with a label; ``also`` names columns to pass on."""
+    keys = ["review_id", "app_name", *also]
     scores = SE.lexicon_scores(kept_flat_reviews(reviews).select(*keys, "review_text"), keys, "review_text", lexicon)
     return scores.select(*keys, *SE.valence_columns(),
                          SE.sentiment_label(F.col("v_compound")).alias("sentiment_label"))

@@ -19,6 +19,9 @@ from marketlens.operators import split as S
 from marketlens.operators.cleaning import clean_and_engineer, parse_row_local
 from marketlens.operators.dedup import first_per_key
 from marketlens.operators.ordering import chunk_ids, export_chunks
+from marketlens.operators.refresh import refresh_catalog
+from marketlens.operators.rejects import rejected_values
+from marketlens.session import new_output_dir
 from marketlens.sources import pages as PG
 from marketlens.sources import tables
 from marketlens.sources.catalog import ingest_catalog, unify, validation_report
@@ -168,6 +171,22 @@ def chunked_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select("_row_id", "chunk_id")
 
 
+def catalog_refresh(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
+    """Folds the listings into a stored catalog, month by month, and reports what each month changed.
+
+    ``state`` is the folder of a catalog kept so far; only months that it doesn't hold
+    are applied. Without one, a new catalog is begun.
+    """
+    return refresh_catalog(spark, tables.listings(spark, data_dir), state or new_output_dir(spark, "catalog_refresh"))
+
+
+def listing_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantines raw listing values that cleaning can't use; their number by field is stored beside them."""
+    rejects = store_parquet(spark, rejected_values(unified_catalog(spark, data_dir)), "listing_rejects")
+    store_parquet(spark, rejects.groupBy("field").agg(F.count("*").alias("rejected")), "listing_reject_counts")
+    return rejects
+
+
 # Reference SQL (DuckDB dialect, tables as views under their own names) that
 # states independently what the jobs above return; tests compare the two.
 PROCESSED_CATALOG_CTE = (Path(__file__).with_name("catalog_reference.sql")).read_text()

@@ -15,12 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.operators import stats as ST
+from marketlens.operators.ml import category_models as CM
 from marketlens.operators.ml import features as FT
 from marketlens.operators.ml import models as MD
 from marketlens.operators.ml.bundle import load_bundle, save_bundle, scoring_pipeline
 from marketlens.operators.ml.metrics import classification_report, regression_report
 from marketlens.operators.split import assign_split
 from marketlens.plans.catalog import processed_catalog
+from marketlens.plans.reviews import app_review_features
 from marketlens.session import new_output_dir
 from marketlens.sources.sinks import cut_lineage, store_parquet
 
@@ -365,3 +367,19 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
         "above_zero int, above_001 int, top_feature string, top_share double, leakage_warning boolean")
     store_parquet(spark, summary, "feature_importance_summary")
     return out
+
+
+LOGGED_FEATURES = ["rating_count", "installs", "price", "size_mb", "description_length", "review_count"]
+CATEGORY_MODEL_FEATURES = [*LOGGED_FEATURES, "permission_count", "mean_compound", "days_since_update"]
+
+
+def category_rating_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A rating model for each category, stored, with its error beside that of the category's mean rating."""
+    reviewed = app_review_features(spark, data_dir).select("_row_id", "review_count", "mean_compound", "days_since_update")
+    rated = split_rows(spark, data_dir).where((F.col(RATING) > 0) & (F.col(RATING) <= 5)).join(reviewed, "_row_id")
+    logged = {c: F.log1p(F.greatest(F.col(c), F.lit(0))) for c in LOGGED_FEATURES}
+    rows = cut_lineage(rated.select("category", "split", RATING, *[
+        logged.get(c, F.col(c)).cast("double").alias(c) for c in CATEGORY_MODEL_FEATURES]))
+    models = CM.fit_category_models(rows.where("split = 'train'"), CATEGORY_MODEL_FEATURES, RATING)
+    stored = store_parquet(spark, models, "category_rating_models", publish=True)
+    return CM.category_model_report(rows.where("split = 'test'"), stored, CATEGORY_MODEL_FEATURES, RATING, 1.0, 5.0)

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.functions.dates import utc_date
+from marketlens.operators import review_history as H
 from marketlens.operators import reviews as R
 from marketlens.operators import sentiment as SE
 from marketlens.plans.catalog import processed_catalog
@@ -102,3 +104,26 @@ def nested_review_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def app_sentiment_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.app_sentiment_rollup(nested_review_scores(spark, data_dir))
+
+
+def dated_review_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scored flat reviews with the time they were posted."""
+    return R.flat_review_scores(tables.reviews(spark, data_dir), tables.lexicon(spark, data_dir), ("posted_at",))
+
+
+def app_review_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Review sentiment and update history of every processed listing, stored as input for models."""
+    as_of = tables.listings(spark, data_dir).agg(utc_date(F.max("ingested_at")))
+    features = H.app_review_features(dated_review_scores(spark, data_dir), processed_catalog(spark, data_dir), as_of)
+    return store_parquet(spark, features, "app_review_features", publish=True)
+
+
+def app_sentiment_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each app's review sentiment by month, with a three-month average and the change since the last reviewed month."""
+    return H.app_sentiment_trend(dated_review_scores(spark, data_dir))
+
+
+def complaint_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten words most over-represented in each app's negative reviews."""
+    scores = store_parquet(spark, flat_review_scores(spark, data_dir), "flat_review_scores")
+    return H.complaint_terms(scores, tables.reviews(spark, data_dir))
