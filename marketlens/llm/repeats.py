@@ -81,7 +81,7 @@ def _pieces(docs: DataFrame, size: int) -> DataFrame:
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches, limit=4 << 20):
+        for batch in chunks(batches, limit=8 << 20):
             found = words(batch["text"], SPACED, lower=False)
             wanted = batch["wanted"].flatten()
             key, first, windows, crowded = (wanted.field(i).to_numpy(zero_copy_only=False) for i in range(4))
@@ -100,8 +100,15 @@ def _pieces(docs: DataFrame, size: int) -> DataFrame:
             place = np.column_stack((code, doc, mark, first))[order]
             own = order[np.concatenate(([True], (place[1:] != place[:-1]).any(axis=1)))[:len(order)]]  # repeated rows count once
             later = np.concatenate(([False], np.diff(code[own]) == 0))[:len(own)]
-            words_ = pc.if_else(pa.array(later), pa.scalar(None, pa.string()), passage.take(pa.array(own)))
-            columns = [pa.array(key[own]), batch["doc_id"].take(pa.array(text[own])), *(pa.array(x[own]) for x in (mark, first, windows)), words_]
+            new, known = own[~later], own[later]
+            # Certain repeats that follow each other in a text become one row.
+            known = known[np.lexsort((first[known], text[known]))]
+            end = first[known] + windows[known]
+            apart = np.concatenate(([True], (text[known][1:] != text[known][:-1]) | (first[known][1:] != end[:-1])))[:len(known)]
+            known, end = known[apart], end[np.append(apart[1:], True)[:len(apart)]]
+            rows, length = np.concatenate((new, known)), np.concatenate((windows[new], end - first[known]))
+            texts = pa.concat_arrays([passage.take(pa.array(new)), pa.nulls(len(known), pa.string())])
+            columns = [pa.array(key[rows]), batch["doc_id"].take(pa.array(text[rows])), pa.array(mark[rows]), pa.array(first[rows]), pa.array(length), texts]
             yield from pa.Table.from_arrays(columns, ["key", "doc_id", "mark", "first", "windows", "passage"]).to_batches(max_chunksize=20_000)
 
     return docs.mapInArrow(cut, PIECE)
