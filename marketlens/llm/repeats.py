@@ -66,15 +66,15 @@ def text_anchors(found: Words, size: int) -> tuple[np.ndarray, np.ndarray, np.nd
 def _anchors(docs: DataFrame, size: int) -> DataFrame:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches):
-            text, first, windows, anchor = text_anchors(words(batch["text"], SPACED, lower=False), size)
-            yield pa.RecordBatch.from_arrays([batch["doc_id"].take(pa.array(text)), batch["mark"].take(pa.array(text)),
-                                              pa.array(anchor), pa.array(first), pa.array(windows)], ["doc_id", "mark", "anchor", "first", "windows"])
+            text, first, _, anchor = text_anchors(words(batch["text"], SPACED, lower=False), size)
+            yield pa.RecordBatch.from_arrays([batch["doc_id"].take(pa.array(text)), batch["mark"].take(pa.array(text)), pa.array(anchor), pa.array(first)],
+                                             ["doc_id", "mark", "anchor", "first"])
 
-    return docs.mapInArrow(find, "doc_id bigint, mark bigint, anchor bigint, first bigint, windows bigint")
+    return docs.mapInArrow(find, "doc_id bigint, mark bigint, anchor bigint, first bigint")
 
 
 def _pieces(docs: DataFrame, size: int) -> DataFrame:
-    """PIECE rows of ``docs`` with ``wanted (anchor, first, windows, crowded)``.
+    """PIECE rows of ``docs`` with ``wanted``, the first windows of pieces: twice the number, and 1 if the anchor is crowded.
 
     Of equal pieces in a batch only the earliest keeps its words; the others are
     repeats for certain and say so by having none.
@@ -83,9 +83,12 @@ def _pieces(docs: DataFrame, size: int) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches, limit=8 << 20):
             found = words(batch["text"], SPACED, lower=False)
-            wanted = batch["wanted"].flatten()
-            key, first, windows, crowded = (wanted.field(i).to_numpy(zero_copy_only=False) for i in range(4))
-            text = np.repeat(np.arange(batch.num_rows), batch["wanted"].value_lengths().to_numpy())
+            wanted = batch["wanted"].flatten().to_numpy()
+            text, first, crowded = np.repeat(np.arange(batch.num_rows), batch["wanted"].value_lengths().to_numpy()), wanted // 2, wanted % 2 == 1
+            own_text, own_first, windows, anchor = text_anchors(found, size)
+            far = own_first.max(initial=0) + 1
+            at = np.searchsorted(own_text * far + own_first, text * far + first)
+            windows, key = windows[at], anchor[at]
             each = np.where(crowded, windows, 1)
             within = ranges(np.zeros_like(each), each)
             text, key, crowded, first, windows = (np.repeat(x, each) for x in (text, key, crowded, first, windows))
@@ -168,7 +171,7 @@ def remove_repeats(docs: DataFrame, size: int = 20, crowd: int = 10_000) -> Data
     anchors = _anchors(texts, size)
     shared = anchors.groupBy("anchor").agg(F.count("*").alias("places")).where("places > 1")
     wanted = (anchors.join(shared, "anchor").groupBy("doc_id", "mark")
-              .agg(F.collect_list(F.struct("anchor", "first", "windows", (F.col("places") > crowd).alias("crowded"))).alias("wanted")))
+              .agg(F.collect_list(2 * F.col("first") + (F.col("places") > crowd).cast("bigint")).alias("wanted")))
     hits = _repeated(_pieces(_with(texts, "mark", wanted, "inner"), size), size)
     spans = hits.groupBy("doc_id", "mark").agg(F.collect_list(F.struct("start", "end")).alias("_repeats_"))
     return _without(_with(docs, mark, spans, "left"), "_repeats_").drop(mark, "_repeats_")
