@@ -5,16 +5,13 @@ Reviews arrive as files. A stateful ``dropDuplicates`` on ``review_id``
 never dropped) lets each review through once; each micro-batch is then a
 static DataFrame scored by the same ``analyze_text`` as the batch jobs.
 
-Micro-batch output is committed idempotently. A batch writes its rows into a
-fresh attempt folder and then records (batch, attempt) in a commit table;
-readers take one committed attempt per batch. A batch re-run after a failure
-therefore never duplicates rows, and a stop at any point loses nothing: the
-checkpoint replays every batch whose commit was not recorded.
+Each micro-batch is appended to a table. A batch that is repeated after a stop adds
+the same rows again, and readers count rows with the same key once. So a stop at any
+point neither loses nor repeats a review.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -41,33 +38,14 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
     return stream.dropDuplicates(["review_id"])
 
 
-def commit_batch(df: DataFrame, table: str, batch_id: int) -> None:
-    """Write one micro-batch's rows as a new attempt, then record the commit."""
-    spark = df.sparkSession
-    attempt = uuid.uuid4().hex
-    df.write.mode("errorifexists").parquet(f"{table}/data/batch={batch_id}/attempt={attempt}")
-    (spark.createDataFrame([(batch_id, attempt)], "batch bigint, attempt string")
-     .write.mode("errorifexists").parquet(f"{table}/commits/{batch_id}-{attempt}"))
-
-
-def _read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
+def written_rows(spark: SparkSession, table: str, schema: str, key: list[str]) -> DataFrame:
+    """The rows of ``table``, one for each ``key``; none if no batch has been written yet."""
     try:
-        return spark.read.option("recursiveFileLookup", True).parquet(path)
-    except AnalysisException as missing:  # nothing is written yet; other faults must show
+        return spark.read.schema(schema).parquet(table).dropDuplicates(key)
+    except AnalysisException as missing:
         if missing.getCondition() != "PATH_NOT_FOUND":
             raise
-        return None
-
-
-def committed(spark: SparkSession, table: str, schema: str, after: int = -1) -> DataFrame:
-    """Rows of the first committed attempt of every batch later than ``after``."""
-    commits = _read_if_written(spark, f"{table}/commits")
-    if commits is None:
         return spark.createDataFrame([], schema)
-    chosen = commits.where(F.col("batch") > after).groupBy("batch").agg(F.min("attempt").alias("attempt"))
-    data = spark.read.option("basePath", f"{table}/data").parquet(f"{table}/data")
-    data = data.withColumn("batch", F.col("batch").cast("bigint")).withColumn("attempt", F.col("attempt").cast("string"))
-    return data.where(F.col("batch") > after).join(chosen, ["batch", "attempt"], "left_semi").drop("batch", "attempt")
 
 
 @contextmanager
@@ -86,7 +64,7 @@ def score_reviews(stream: DataFrame, table: str, checkpoint: str, lexicon: DataF
     """Start the scoring stream; scored rows are appended to ``table``."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         with _scored(batch, lexicon, language_words) as rows:
-            commit_batch(rows.select(*SCORE_COLUMNS), table, batch_id)
+            rows.select(*SCORE_COLUMNS).write.mode("append").parquet(table)
 
     writer = first_arrivals(stream).writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -99,45 +77,28 @@ SCORES_SCHEMA = ("review_id bigint, app_name string, posted_at timestamp, langua
 
 
 def scored_reviews(spark: SparkSession, table: str) -> DataFrame:
-    return committed(spark, table, SCORES_SCHEMA).select(*SCORE_COLUMNS)
+    return written_rows(spark, table, SCORES_SCHEMA, ["review_id"]).select(*SCORE_COLUMNS)
 
 
 def count_labels(stream: DataFrame, table: str, checkpoint: str, lexicon: DataFrame,
-                 language_words: DataFrame, available_now: bool = True, fold_every: int = 20):
-    """Start the running-count stream: each batch commits its per-(app, label) increments.
-
-    Every ``fold_every`` batches the increments are folded into the current
-    table, so a read never sums more than that many.
-    """
+                 language_words: DataFrame, available_now: bool = True):
+    """Start the running-count stream: each batch appends what it adds to the count of each app and label."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         with _scored(batch, lexicon, language_words) as rows:
-            commit_batch(rows.groupBy("app_name", "sentiment_label").agg(
-                F.count(F.lit(1)).alias("reviews"), F.max("posted_at").alias("last_posted_at")), table, batch_id)
-        if batch_id % fold_every == fold_every - 1:
-            fold_counts(batch.sparkSession, table, batch_id)
+            added = rows.groupBy("app_name", "sentiment_label").agg(
+                F.count(F.lit(1)).alias("reviews"), F.max("posted_at").alias("last_posted_at"))
+            added.withColumn("batch", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(table)
 
     writer = first_arrivals(stream).writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
-COUNTS_SCHEMA = "app_name string, sentiment_label string, reviews bigint, last_posted_at timestamp"
+COUNTS_SCHEMA = "batch bigint, app_name string, sentiment_label string, reviews bigint, last_posted_at timestamp"
 
 
 def current_counts(spark: SparkSession, table: str) -> DataFrame:
-    """The current counts: the last folded table plus the increments committed since."""
-    folds = _read_if_written(spark, f"{table}/folds")
-    last = folds.orderBy(F.desc("batch"), "path").first() if folds is not None else None
-    rows = committed(spark, table, COUNTS_SCHEMA, last.batch if last else -1)
-    if last:
-        rows = rows.unionByName(spark.read.schema(COUNTS_SCHEMA).parquet(last.path))
-    return rows.groupBy("app_name", "sentiment_label").agg(
+    """The counts after the last batch."""
+    added = written_rows(spark, table, COUNTS_SCHEMA, ["batch", "app_name", "sentiment_label"])
+    return added.groupBy("app_name", "sentiment_label").agg(
         F.sum("reviews").cast("bigint").alias("reviews"), F.max("last_posted_at").alias("last_posted_at"))
-
-
-def fold_counts(spark: SparkSession, table: str, batch_id: int) -> None:
-    """Write the counts up to ``batch_id``, the last committed batch, as the table that readers start from."""
-    path = f"{table}/current/{batch_id}-{uuid.uuid4().hex}"
-    current_counts(spark, table).write.mode("errorifexists").parquet(path)
-    (spark.createDataFrame([(batch_id, path)], "batch bigint, path string")
-     .write.mode("append").parquet(f"{table}/folds"))

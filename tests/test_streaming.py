@@ -56,14 +56,15 @@ def test_scores_survive_restart_and_repeats(spark, small_dir, tmp_path):
     assert _rows(got) == _rows(_expected(spark, small_dir, reviews))
 
 
-def test_rerun_batch_is_committed_once(spark, tmp_path):
-    table = str(tmp_path / "table")
-    rows = spark.createDataFrame([(1, "x"), (2, "y")], "review_id bigint, app_name string")
-    SR.commit_batch(rows, table, 0)
-    SR.commit_batch(rows, table, 0)
-    SR.commit_batch(rows.where("review_id = 2"), table, 1)
-    got = SR.committed(spark, table, "review_id bigint, app_name string")
-    assert sorted(tuple(r) for r in got.collect()) == [(1, "x"), (2, "y"), (2, "y")]
+def test_repeated_batches_count_once(spark, tmp_path):
+    """A batch written before a stop, but not yet recorded in the checkpoint, is written again."""
+    schema = "batch bigint, app_name string, sentiment_label string, reviews bigint, last_posted_at timestamp"
+    table = str(tmp_path / "counts")
+    assert SR.current_counts(spark, table).count() == 0 and SR.scored_reviews(spark, table).count() == 0
+    first = spark.createDataFrame([(0, "a", "positive", 2, None), (0, "a", "negative", 1, None)], schema)
+    for rows in (first, first, spark.createDataFrame([(1, "a", "positive", 2, None)], schema)):
+        rows.write.mode("append").parquet(table)
+    assert _rows(SR.current_counts(spark, table)) == [("a", "negative", 1, None), ("a", "positive", 4, None)]
 
 
 def test_running_counts_equal_batch_counts(spark, small_dir, tmp_path):
