@@ -1,8 +1,9 @@
 """Training sequences filled with documents that share rare tokens.
 
-Each task indexes its documents in shards: an inverted index with BM25 weights,
-whose document frequencies cover the whole corpus. A document that opens a
-sequence is the query, and its best unused neighbours fill the rest.
+Documents with the same heaviest tokens are brought together from the whole corpus
+and indexed in shards: inverted indexes with BM25 weights, whose document frequencies
+cover all documents. The document that opens a sequence is the query, and the unused
+documents nearest to it fill the rest.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,50 +32,69 @@ def _terms(flat: np.ndarray, lengths: np.ndarray, vocabulary: int) -> tuple[np.n
     return key[begins] // vocabulary, key[begins] % vocabulary, np.diff(np.append(begins, len(key)))
 
 
+class Weights:
+    """BM25 weights over the whole corpus, from the number of documents that hold each token."""
+
+    def __init__(self, frequency: np.ndarray, documents: int, ids: int):
+        self.shared = frequency > 1
+        self.rarity = np.log1p((documents - frequency + 0.5) / (frequency + 0.5))
+        self.mean_length = ids / max(1, documents)
+
+    def of(self, doc: np.ndarray, token: np.ndarray, count: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        length = 1 - LENGTH_SHARE + LENGTH_SHARE * lengths / self.mean_length
+        return (self.rarity[token] * count * (SATURATION + 1) / (count + SATURATION * length[doc])).astype(np.float32)
+
+
+def meeting_place(flat: np.ndarray, lengths: np.ndarray, weights: Weights) -> np.ndarray:
+    """A number for each document that names its two heaviest tokens, of those that other documents hold too."""
+    doc, token, count = _terms(flat, lengths, len(weights.rarity))
+    # Positive floats are in the order of their bits, so the largest of these numbers ends with the heaviest token.
+    key = np.where(weights.shared[token], weights.of(doc, token, count, lengths).view(np.uint32).astype(np.int64) << 32 | token, 0)
+    first = np.searchsorted(doc, np.arange(len(lengths)))
+    heaviest = np.maximum.reduceat(key, first)
+    key[key == heaviest[doc]] = 0
+    return (heaviest & 0xFFFFFFFF) << 32 | np.maximum.reduceat(key, first) & 0xFFFFFFFF
+
+
 class Index:
     """BM25 postings of one shard."""
 
-    def __init__(self, flat: np.ndarray, lengths: np.ndarray, rarity: np.ndarray, mean_length: float, query_terms: int):
-        doc, token, count = _terms(flat, lengths, len(rarity))
-        weight = rarity[token] * count * (SATURATION + 1) / (count + SATURATION * (1 - LENGTH_SHARE + LENGTH_SHARE * lengths[doc] / mean_length))
-        self.own, self.own_weight, self.terms = token, weight, query_terms
-        self.own_first = np.searchsorted(doc, np.arange(len(lengths) + 1))
+    def __init__(self, flat: np.ndarray, lengths: np.ndarray, weights: Weights):
+        doc, token, count = _terms(flat, lengths, len(weights.rarity))
+        self.own, self.own_first = token, np.searchsorted(doc, np.arange(len(lengths) + 1))
         order = np.argsort(token.astype(np.uint32), kind="stable")
-        self.doc, self.weight = doc[order], weight[order].astype(np.float32)
-        self.first = np.searchsorted(token[order], np.arange(len(rarity) + 1))
+        self.doc, self.weight = doc[order], weights.of(doc, token, count, lengths)[order]
+        self.first = np.searchsorted(token[order], np.arange(len(weights.rarity) + 1))
         self.free = np.ones(len(lengths), np.float32)
 
     def neighbours(self, doc: int, most: int = 64) -> list[int]:
-        """Unused documents that share tokens with ``doc``, the most alike first."""
-        own = slice(self.own_first[doc], self.own_first[doc + 1])
-        tokens = self.own[own]
-        if len(tokens) > self.terms:  # the rest weighs little
-            tokens = tokens[np.argpartition(-self.own_weight[own], self.terms)[:self.terms]]
+        """The ``most`` unused documents nearest to ``doc``, nearest first."""
+        tokens = self.own[self.own_first[doc]:self.own_first[doc + 1]]
         rows = ranges(self.first[tokens], self.first[tokens + 1] - self.first[tokens])
         score = np.bincount(self.doc[rows], self.weight[rows], minlength=len(self.free)) * self.free
-        if len(score) > most:
-            top = np.argpartition(-score, most)[:most]
-            top = top[np.lexsort((top, -score[top]))]
-        else:
-            top = np.argsort(-score, kind="stable")
+        top = np.argpartition(-score, most)[:most] if len(score) > most else np.arange(len(score))
+        top = top[np.lexsort((top, -score[top]))]
         return top[score[top] > 0].tolist()
 
 
 def reading_order(index: Index, lengths: np.ndarray, window: int) -> np.ndarray:
     """All documents, so that those which share a window are neighbours of the one that opens it."""
-    order, used, queue, filled, next_free = [], np.zeros(len(lengths), bool), [], 0, 0
+    order, queue, seed, filled, next_free = [], [], None, 0, 0
     while len(order) < len(lengths):
-        doc = next((d for d in queue if not used[d]), None)
-        if doc is None:
-            while used[next_free]:
+        if not queue and seed is not None:
+            queue = index.neighbours(seed)[::-1]
+        if queue:
+            doc = queue.pop()
+        else:
+            while not index.free[next_free]:
                 next_free += 1
-            doc = next_free
-        used[doc], index.free[doc] = True, 0
+            doc, seed = next_free, None
+        index.free[doc] = 0
         order.append(doc)
-        size = int(lengths[doc])
-        if not queue or filled + size >= window:  # this document opens a window or runs on into the next
-            queue = index.neighbours(doc)
-        filled = (filled + size) % window
+        filled += int(lengths[doc])
+        if seed is None or filled >= window:  # this document opens a window or runs on into the next
+            seed, queue = doc, []
+        filled %= window
     return np.array(order, np.int64)
 
 
@@ -87,7 +108,7 @@ def _cuts(total: int, window: int) -> np.ndarray:
     return np.array(begins, np.int64)
 
 
-def pack(docs: DataFrame, tokenizer: str, window: int = 2048, end: int = 1, query_terms: int = 24, shard_tokens: int = 12_000_000) -> DataFrame:
+def pack(docs: DataFrame, tokenizer: str, window: int = 2048, end: int = 1, shard_tokens: int = 4_000_000) -> DataFrame:
     """The pieces of ``docs (doc_id, text)`` that fill sequences of at most ``window`` token ids.
 
     A row for each piece: doc_id; ``start``, the ids of its document before it;
@@ -96,6 +117,7 @@ def pack(docs: DataFrame, tokenizer: str, window: int = 2048, end: int = 1, quer
     id ``end``, so a null or empty text is that id alone, and each id lies in one
     piece. A document that overruns a sequence goes on in the next. All sequences
     are full, but for the last of each shard, whose lengths are powers of two.
+    A shard holds about ``shard_tokens`` ids, which bounds a task's memory.
 
     Repeated rows and null ids are packed like others. ``tokenizer`` is the path
     of the vocabulary, at the same place on every machine.
@@ -133,13 +155,18 @@ def pack(docs: DataFrame, tokenizer: str, window: int = 2048, end: int = 1, quer
     documents, ids = counts.pop(-1, 0), counts.pop(-2, 0)
     frequency = np.zeros(vocabulary)
     frequency[list(counts)] = list(counts.values())
-    rarity = np.log1p((documents - frequency + 0.5) / (frequency + 0.5))
-    mean_length = ids / max(1, documents)
+    weights = Weights(frequency, documents, ids)
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            flat = np.frombuffer(b"".join(batch["ids"].to_pylist()), kind)
+            lengths = pc.binary_length(batch["ids"]).to_numpy() // kind.itemsize
+            yield batch.append_column("near", pa.array(meeting_place(flat, lengths, weights)))
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sequence = TaskContext.get().partitionId() << 40
-        for names, lengths, flat in rows(batches, shard_tokens):
-            order = reading_order(Index(flat, lengths, rarity, mean_length, query_terms), lengths, window)
+        for names, lengths, flat in rows(batches, 2 * shard_tokens):
+            order = reading_order(Index(flat, lengths, weights), lengths, window)
             source = np.cumsum(lengths) - lengths
             lengths = lengths[order]
             begins = np.cumsum(lengths) - lengths
@@ -156,4 +183,6 @@ def pack(docs: DataFrame, tokenizer: str, window: int = 2048, end: int = 1, quer
             yield from table.to_batches(max_chunksize=4000)
 
     name = stored.schema["doc_id"].dataType.simpleString()
-    return stored.mapInArrow(fill, f"doc_id {name}, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint")
+    placed = stored.mapInArrow(place, f"doc_id {name}, ids binary, near bigint")
+    shards = placed.repartitionByRange(ids // shard_tokens + 1, "near", "doc_id").sortWithinPartitions("near", "doc_id", "ids")
+    return shards.mapInArrow(fill, f"doc_id {name}, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint")

@@ -16,6 +16,7 @@ from marketlens.llm.text import Words, buffer, chunks, hashes, ranges
 
 #: How this vocabulary's texts are cut before byte pairs are merged.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+END_OF_TEXT = "<|endoftext|>"
 SLOTS = 1 << 22
 
 
@@ -25,15 +26,16 @@ class Tokenizer:
     A single space between other characters always starts a new token, so the
     piece from one such space to the next has the same ids in any text. The ids
     of pieces are kept in a hash table of bounded size, found by 64-bit hashes.
-    Strings that name special tokens are ordinary text.
+    Where a text holds ``END_OF_TEXT``, that string is one token, the last of the vocabulary.
     """
 
     def __init__(self, path: str):
         with open(path, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.encoding = tiktoken.Encoding("byte_bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
-        self.type = np.dtype("<u2" if max(ranks.values()) < 1 << 16 else "<u4")
-        self.spaced = np.zeros(max(ranks.values()) + 1, bool)
+        self.encoding = tiktoken.Encoding("byte_bpe", pat_str=PATTERN, mergeable_ranks=ranks,
+                                          special_tokens={END_OF_TEXT: max(ranks.values()) + 1})
+        self.type = np.dtype("<u2" if self.encoding.max_token_value < 1 << 16 else "<u4")
+        self.spaced = np.zeros(self.encoding.max_token_value + 1, bool)
         self.spaced[[rank for token, rank in ranks.items() if token[:1] == b" "]] = True
         self._forget()
 
@@ -54,12 +56,12 @@ class Tokenizer:
 
     def _learn(self, keys: np.ndarray, pieces: list[str]) -> None:
         """Encodes new pieces, all simple ones in one call: their only space comes first, and starts a token."""
-        simple = [i for i, piece in enumerate(pieces) if piece[:1] == " " and piece.count(" ") == 1 and not piece[-1].isspace()]
+        simple = [i for i, piece in enumerate(pieces) if piece[:1] == " " and piece.count(" ") == 1 and not piece[-1].isspace() and END_OF_TEXT not in piece]
         joined = np.array(self.encoding.encode_ordinary("".join([pieces[i] for i in simple])), self.type)
         count = np.zeros(len(pieces), np.int64)
         count[simple] = np.diff(np.append(np.flatnonzero(self.spaced[joined]), len(joined)))
         other = sorted(set(range(len(pieces))).difference(simple))
-        single = [self.encoding.encode_ordinary(pieces[i]) for i in other]
+        single = [self.encoding.encode(pieces[i], allowed_special="all") for i in other]
         count[other] = [len(ids) for ids in single]
         ids = np.concatenate((joined, np.array([i for ids in single for i in ids], self.type)))
         order = np.array(simple + other, np.int64)

@@ -2,6 +2,7 @@
 
 import collections
 import itertools
+import math
 import os
 import random
 import re
@@ -112,7 +113,6 @@ def test_components_follow_long_chains(spark):
 
 def test_tokens_packing_and_training_order_keep_every_id(docs):
     reference = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    reference.encode_special_tokens = True
     parts = [" ", "  ", "\n", "a", "the", "é", "　", "'s", "12", "!?", "\t", "😀", "<|endoftext|>", "\x85"]
     texts = ["".join(random.Random(i).choices(parts, k=i % 12)) for i in range(3000)]
     ids, counts = tokens.load(tokens.vocabulary_path()).encode(pa.array(texts))
@@ -138,6 +138,48 @@ def test_tokens_packing_and_training_order_keep_every_id(docs):
     assert sorted(flat.tolist()) == sorted(i for ids, n in whole.items() for i in ids * n)
 
 
+def test_windows_fill_with_the_nearest_unused_documents():
+    """Each document that doesn't open a window is the nearest to the one that does, by plain BM25 over all documents."""
+    rng = random.Random(3)
+    docs = [[int(rng.paretovariate(0.6)) % 90 for _ in range(rng.choice([1, 5, 20, 60]))] for _ in range(300)]
+    held = collections.Counter(token for doc in docs for token in set(doc))
+    mean = sum(map(len, docs)) / len(docs)
+
+    def score(a, b):
+        counts = collections.Counter(docs[b])
+        return sum(math.log1p((300 - held[t] + 0.5) / (held[t] + 0.5)) * 2.2 * counts[t] / (counts[t] + 1.2 * (0.25 + 0.75 * len(docs[b]) / mean))
+                   for t in set(docs[a]))
+
+    lengths = np.array([len(doc) for doc in docs])
+    weights = packing.Weights(np.bincount(list(held), list(held.values()), 90), 300, lengths.sum())
+    order = packing.reading_order(packing.Index(np.array(sum(docs, [])), lengths, weights), lengths, 512)
+    assert sorted(order) == list(range(300))
+    opener, filled, unused = order[0], lengths[order[0]], set(order[1:].tolist())
+    for doc in order[1:].tolist():
+        best = max(score(opener, other) for other in unused)
+        assert score(opener, doc) >= best - 1e-4
+        unused.remove(doc)
+        filled += lengths[doc]
+        if filled >= 512:
+            opener, filled = doc, filled % 512
+
+
+def test_documents_of_one_subject_meet_across_files(spark):
+    """Twenty subjects with two rare words each, dealt over eight input partitions, share windows again."""
+    rng = random.Random(5)
+    common = ["the", "of", "and", "to", "in", "is", "was", "for", "on", "with"]
+    rare = ["zinc", "harp", "moss", "yacht", "quartz", "falcon", "violin", "glacier", "saffron", "walnut",
+            "turbine", "lantern", "compass", "mosaic", "orchid", "penguin", "cathedral", "vinegar", "satellite", "trumpet"]
+    texts = {i: " ".join(rng.choices(common, k=50) + [rare[i % 20]] * 3) for i in range(400)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(8)
+    pieces = packing.pack(docs, tokens.vocabulary_path(), window=512, shard_tokens=5_000)
+    shared = collections.defaultdict(list)
+    for row in pieces.collect():
+        shared[row.sequence_id].append(row.doc_id % 20)
+    same = [sum(subject == collections.Counter(rows).most_common(1)[0][0] for subject in rows) for rows in shared.values()]
+    assert sum(same) > 0.7 * sum(map(len, shared.values()))
+
+
 def test_training_resumes_within_a_shard(docs, tmp_path):
     path = str(tmp_path / "shards")
     ordered = training_order.training_order(docs, tokens.vocabulary_path(), key=5, length=32, shard_slots=10, path=path).collect()
