@@ -96,10 +96,12 @@ def fit_input(df: DataFrame, rows: int | None = None) -> DataFrame:
     """``df`` dealt out by ``_row_id`` to the partitions its size calls for, sorted, and persisted.
 
     Tree models draw their samples by partition, so the same rows have to lie in
-    the same places on every cluster to give the same model.
+    the same places on every cluster to give the same model. The rows come from a
+    checkpoint: Spark sends the plan behind a fit's input with every one of its
+    many small jobs, and the plan of the feature steps is long.
     """
     rows = df.count() if rows is None else rows
-    return df.repartition(fit_partitions(rows), "_row_id").sortWithinPartitions("_row_id").persist()
+    return cut_lineage(df.repartition(fit_partitions(rows), "_row_id").sortWithinPartitions("_row_id")).persist()
 
 
 def _ints(p: dict) -> dict:
