@@ -9,6 +9,7 @@ from marketlens.functions.dates import utc_date
 from marketlens.operators import review_history as H
 from marketlens.operators import reviews as R
 from marketlens.operators import sentiment as SE
+from marketlens.operators.forecast import popularity_forecast as forecast
 from marketlens.plans.catalog import processed_catalog
 from marketlens.session import new_output_dir
 from marketlens.sources import tables
@@ -127,3 +128,8 @@ def complaint_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten words most over-represented in each app's negative reviews."""
     scores = store_parquet(spark, flat_review_scores(spark, data_dir), "flat_review_scores")
     return H.complaint_terms(scores, tables.reviews(spark, data_dir))
+
+
+def popularity_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many reviews each app will get in each of the next three months."""
+    return forecast(_reviews(spark, data_dir))
