@@ -272,6 +272,24 @@ def test_known_texts_are_likelier_than_new_words(spark, docs):
         assert np.isclose(row.base_score, sum(np.log10((counted[w] + 1) / (sum(counted.values()) + len(counted) + 1)) for w in words))
 
 
+def test_preceding_words_foretell_a_text_and_chances_add_up():
+    def chances(*texts):
+        size = np.array([len(t) for t in texts])
+        first = np.cumsum(size) - size
+        return context_mixing.follow(np.full(size.sum(), -np.log(5)), np.concatenate(texts), np.repeat(np.arange(len(texts)), size), first)
+
+    draw = np.random.default_rng(2)
+    for length in (1, 2, 3, 9, 30):
+        history = draw.choice(5, length, p=[0.5, 0.2, 0.1, 0.1, 0.1])
+        following = [np.append(history, token) for token in range(5)]
+        assert np.isclose(np.exp(chances(*following).reshape(5, -1)[:, -1]).sum(), 1)
+    ordered = np.tile([0, 1, 2, 3, 4], 20)
+    shuffled = draw.permutation(ordered)
+    together = chances(ordered, shuffled, ordered)
+    assert together[:100].sum() / 3 > together[100:200].sum() and np.allclose(together[:100], together[200:])
+    assert together[90] > together[20] > together[4] and np.allclose(together[:100], chances(ordered))
+
+
 def test_curve_visits_neighbours_and_shards_are_even(docs):
     cells = np.array(list(itertools.product(range(8), repeat=3)))
     place = sharding.hilbert_index(cells, 3)
