@@ -57,7 +57,7 @@ def meeting_place(flat: np.ndarray, lengths: np.ndarray, weights: Weights) -> np
 
 
 class Index:
-    """BM25 postings of one shard."""
+    """BM25 postings of one shard, with a whole row of weights for each token that a sixteenth of its documents hold."""
 
     def __init__(self, flat: np.ndarray, lengths: np.ndarray, weights: Weights):
         doc, token, count = _terms(flat, lengths, len(weights.rarity))
@@ -66,12 +66,21 @@ class Index:
         self.doc, self.weight = doc[order], weights.of(doc, token, count, lengths)[order]
         self.first = np.searchsorted(token[order], np.arange(len(weights.rarity) + 1))
         self.free = np.ones(len(lengths), np.float32)
+        common = np.flatnonzero(np.diff(self.first) * 16 > len(lengths))
+        self.row = np.full(len(weights.rarity), -1)
+        self.row[common] = np.arange(len(common))
+        self.rows = np.zeros((len(common), len(lengths)), np.float32)
+        held = self.row[token] >= 0
+        self.rows[self.row[token[held]], doc[held]] = weights.of(doc[held], token[held], count[held], lengths)
 
     def neighbours(self, doc: int, most: int = 64) -> list[int]:
         """The ``most`` unused documents nearest to ``doc``, nearest first."""
         tokens = self.own[self.own_first[doc]:self.own_first[doc + 1]]
-        rows = ranges(self.first[tokens], self.first[tokens + 1] - self.first[tokens])
-        score = np.bincount(self.doc[rows], self.weight[rows], minlength=len(self.free)) * self.free
+        row = self.row[tokens]
+        rare = tokens[row < 0]
+        entries = ranges(self.first[rare], self.first[rare + 1] - self.first[rare])
+        score = np.bincount(self.doc[entries], self.weight[entries], minlength=len(self.free))
+        score = (score + self.rows[row[row >= 0]].sum(axis=0)) * self.free
         top = np.argpartition(-score, most)[:most] if len(score) > most else np.arange(len(score))
         top = top[np.lexsort((top, -score[top]))]
         return top[score[top] > 0].tolist()
