@@ -7,6 +7,9 @@ lost machine costs no more than its share of one stage.
 
 from __future__ import annotations
 
+import functools
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,14 +17,33 @@ from marketlens.llm import decontamination, language, packing, simhash, tokens,
 from marketlens.sources.sinks import store_parquet
 
 TOXIC = 0.3
+READ = ("doc_id", "text", "lang")
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def keeps_columns(stage: Stage) -> Stage:
+    """A stage that returns the columns of its documents untouched, whatever their names.
+
+    Columns that no stage reads pass through under numbers, so they can neither clash
+    with what a stage works out nor be misread as parts of a name.
+    """
+    @functools.wraps(stage)
+    def apply(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        numbered = docs.toDF(*[name if name in READ else f"_column_{i}" for i, name in enumerate(docs.columns)])
+        return stage(spark, numbered, sf_dir).toDF(*docs.columns)
+
+    return apply
 
 
+@keeps_columns
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that a classifier learned from ``labels`` finds toxic."""
     scored = toxicity.score(docs, toxicity.learn(docs, spark.read.parquet(f"{sf_dir}/labels.parquet")))
     return scored.where(F.col("toxic_score") < TOXIC).select(*docs.columns)
 
 
+@keeps_columns
 def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents in no known language, and names the language of those that lack one.
 
@@ -36,11 +58,13 @@ def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return found.where(known).withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 
 
+@keeps_columns
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leaves one document of each group of near copies."""
     return simhash.one_of_each(docs, shingle=4, distance=4)
 
 
+@keeps_columns
 def remove_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents of which a twentieth or more stands in benchmark items."""
     items = spark.read.parquet(f"{sf_dir}/benchmark.parquet")

@@ -302,6 +302,23 @@ def test_curve_visits_neighbours_and_shards_are_even(docs):
     assert all(sorted(own) == list(range(len(own))) for own in slots.values())
 
 
+def test_pipeline_stages_keep_columns_of_any_name(spark, tmp_path):
+    passage = prose(77, 40)
+    texts = [prose(i, 60) for i in range(12)] + [passage, None, ""]
+    spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    spark.createDataFrame([(i, 1, int(i % 4 == 0)) for i in range(12)], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    names = ["doc_id", "text", "lang", "a.b", "n_words", "contaminated", "toxic_score", "lang_pred", "fingerprint", "component"]
+    rows = [(i, text, "en", *[f"{name} {i}" for name in names[3:]]) for i, text in enumerate(texts)]
+    docs = spark.createDataFrame(rows, ", ".join(f"`{name}` {'long' if name == 'doc_id' else 'string'}" for name in names))
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        result = stage(spark, docs, str(tmp_path))
+        assert result.columns == names
+        kept = [tuple(row) for row in result.collect()]
+        assert kept and set(kept) <= set(rows)
+        if name == "benchmarks":
+            assert sorted(kept, key=lambda row: row[0]) == [row for row in rows if row[1] != passage]
+
+
 def test_empty_tables_give_empty_results(spark, docs):
     none = docs.limit(0)
     items = spark.createDataFrame([], "item_id long, text string")
