@@ -15,6 +15,7 @@ from marketlens.functions import parsing as P
 from marketlens.functions.hashing import digest_columns
 from marketlens.functions.numbers import compact_number, safe_ratio
 from marketlens.operators import features as FE
+from marketlens.operators import changes as CH
 from marketlens.operators import split as S
 from marketlens.operators.cleaning import clean_and_engineer, parse_row_local
 from marketlens.operators.dedup import first_per_key
@@ -25,6 +26,7 @@ from marketlens.session import new_output_dir
 from marketlens.sources import pages as PG
 from marketlens.sources import tables
 from marketlens.sources.catalog import ingest_catalog, unify, validation_report
+from marketlens.sources.csv_export import read_stored_exports
 from marketlens.sources.files import file_manifest
 from marketlens.sources.sinks import store_parquet, stored_path
 
@@ -187,6 +189,18 @@ def listing_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejects
 
 
+def catalog_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unified catalog read from the store's CSV export files, which a table holds."""
+    return read_stored_exports(tables.listing_files(spark, data_dir))
+
+
+def export_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compares the newest CSV export with the catalog by app name and stores what changed."""
+    export = parse_row_local(catalog_csv_ingest(spark, data_dir))
+    changes = CH.export_changes(processed_catalog(spark, data_dir), export)
+    return store_parquet(spark, changes, "export_changes")
+
+
 # Reference SQL (DuckDB dialect, tables as views under their own names) that
 # states independently what the jobs above return; tests compare the two.
 PROCESSED_CATALOG_CTE = (Path(__file__).with_name("catalog_reference.sql")).read_text()

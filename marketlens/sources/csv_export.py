@@ -9,8 +9,14 @@ single-partition window.
 
 from __future__ import annotations
 
+import csv
+import io
+import sys
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -76,34 +82,69 @@ def with_export_order(df: DataFrame, out: str = "_row_id") -> DataFrame:
     return dense_ordinal(tagged, ["_file", "_seq"], out).drop("_file", "_seq")
 
 
-def unify_csv(raw: DataFrame, headers: list[str]) -> DataFrame:
-    """Rename the store headers, fill absent fields, drop the rest, fix the order.
-
-    ``raw`` holds positional columns ``_c0``.. named by ``headers`` and must
-    carry ``_row_id``. A missing ``app_id`` is the row id as text, missing
-    lists are empty, a missing description has a fixed text.
-    """
+def catalog_fields(headers: list[str]) -> dict[str, int]:
+    """The position of each catalog field that an export with ``headers`` carries; the first of equal names counts."""
     present = {}
     for i, h in enumerate(headers):
         name = CSV_HEADERS.get(h, h)
-        if name in UNIFIED_COLUMNS and name not in present:
-            present[name] = f"_c{i}"
+        if name in UNIFIED_COLUMNS:
+            present.setdefault(name, i)
+    return present
+
+
+def default_value(name: str) -> Column:
+    """What a catalog field holds if the export doesn't carry it; ``app_id`` is the row id as text."""
     defaults = {
         "app_id": F.col("_row_id").cast("string"),
         "permissions": F.lit(None).cast("string"),
         "description": F.lit(DESCRIPTION_DEFAULT),
         "reviews": F.array().cast("array<string>"),
     }
-    cols = []
-    for name in UNIFIED_COLUMNS:
-        if name in present:
-            c = F.col(present[name])
-            if name == "reviews":
-                c = F.from_json(c, "array<string>")
-            cols.append(c.alias(name))
-        else:
-            cols.append(defaults.get(name, F.lit(TEXT_DEFAULT)).alias(name))
-    return raw.select(F.col("_row_id"), *cols)
+    return defaults.get(name, F.lit(TEXT_DEFAULT))
+
+
+def field_value(name: str, text: Column) -> Column:
+    """The value of a catalog field from its text in the export; reviews are a JSON list."""
+    return F.from_json(text, "array<string>") if name == "reviews" else text
+
+
+def unify_csv(raw: DataFrame, headers: list[str]) -> DataFrame:
+    """Rename the store headers, fill absent fields, drop the rest, fix the order.
+
+    ``raw`` holds positional columns ``_c0``.. named by ``headers`` and must
+    carry ``_row_id``.
+    """
+    present = catalog_fields(headers)
+    return raw.select("_row_id", *[
+        (field_value(name, F.col(f"_c{present[name]}")) if name in present else default_value(name)).alias(name)
+        for name in UNIFIED_COLUMNS])
+
+
+def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The records of each export file: its id, their place in it, and their text by catalog field."""
+    csv.field_size_limit(sys.maxsize)
+    for batch in batches:
+        for file_id, content in zip(batch["file_id"].to_pylist(), batch["content"].to_pylist()):
+            lines = (line for line in csv.reader(io.StringIO(content or "", newline="")) if len(line) > 1 or "".join(line).strip())
+            present = catalog_fields(next(lines, []))
+            rows = [[(name, (line[i] or None) if i < len(line) else None) for name, i in present.items()] for line in lines]
+            yield pa.RecordBatch.from_pydict({
+                "file_id": pa.array([file_id] * len(rows), pa.int64()), "place": pa.array(range(len(rows)), pa.int64()),
+                "fields": pa.array(rows, pa.map_(pa.string(), pa.string()))})
+
+
+def read_stored_exports(files: DataFrame) -> DataFrame:
+    """The unified catalog from export files held in a table (file_id, content), one whole file in each row.
+
+    Every file has its own header line, so files may lack columns or order them
+    differently. Rows are numbered by file id, then by their place in the file. Blank
+    lines are no records; a record that is too short leaves its last fields null.
+    """
+    records = files.select("file_id", "content").mapInArrow(_records, "file_id bigint, place bigint, fields map<string, string>")
+    fields = F.col("fields")
+    return dense_ordinal(records, ["file_id", "place"], "_row_id").select("_row_id", *[
+        F.when(F.map_contains_key(fields, name), field_value(name, fields[name])).otherwise(default_value(name)).alias(name)
+        for name in UNIFIED_COLUMNS])
 
 
 def read_catalog_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -43,6 +43,13 @@ PAGES_SCHEMA = T.StructType([
     T.StructField("fetched_at", T.TimestampType(), False),
 ])
 
+# Export files of the store as it wrote them, one whole CSV file in each row.
+LISTING_FILES_SCHEMA = T.StructType([
+    T.StructField("file_id", T.LongType(), False),
+    T.StructField("file_name", T.StringType(), False),
+    T.StructField("content", T.StringType(), False),
+])
+
 LEXICON_SCHEMA = T.StructType([
     T.StructField("term", T.StringType(), False),
     T.StructField("kind", T.StringType(), False),
@@ -69,6 +76,7 @@ STOP_WORDS_SCHEMA = T.StructType([
 
 SCHEMAS = {
     "app_listings": LISTINGS_SCHEMA,
+    "app_listings_csv": LISTING_FILES_SCHEMA,
     "app_reviews": REVIEWS_SCHEMA,
     "listing_pages": PAGES_SCHEMA,
     "sentiment_lexicon": LEXICON_SCHEMA,
@@ -91,6 +99,10 @@ def listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "app_listings")
 
 
+def listing_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "app_listings_csv")
+
+
 def reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "app_reviews")
 
