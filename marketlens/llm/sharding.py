@@ -38,31 +38,41 @@ def hilbert_index(cells: np.ndarray, bits: int) -> np.ndarray:
     return place
 
 
-def _scale(kind: str, column: str) -> Column:
-    """A number that orders as the column does; of strings, as their first seven bytes do."""
-    if kind == "string":
-        return F.conv(F.rpad(F.substr(F.hex(F.encode(column, "utf-8")), F.lit(1), F.lit(14)), 14, "0"), 16, 10).cast("double")
-    return F.col(column).cast("double")
+def _text_cuts(rows: DataFrame, name: str, cells: int) -> list[str]:
+    """The texts at which a column's distinct values, in order, fall into ``cells`` even parts."""
+    values = dense_ordinal(rows.select(F.col(name).alias("value")).where("value is not null").distinct(), "value", "rank")
+    total = values.count()
+    starts = sorted({-(-i * total // cells) for i in range(1, cells)} - {0})
+    return sorted(row.value for row in values.where(F.col("rank").isin(starts)).collect())
 
 
 def curve_order(rows: DataFrame, dimensions: list[str], bits: int = 5) -> DataFrame:
     """Adds ``curve_index``: where a row lies on the curve through ``dimensions``.
 
-    Each dimension is cut at its quantiles, taken over all rows, into ``2 ** bits``
-    cells; null lies in the first.
+    Each dimension is cut into ``2 ** bits`` cells: numbers at their quantiles over all
+    rows, texts at those of their distinct values, compared as a whole. Null lies in the
+    first cell.
     """
-    kinds = dict(rows.dtypes)
-    scaled = {name: _scale(kinds[name], name) for name in dimensions}
-    shares = [i / 2 ** bits for i in range(1, 2 ** bits)]
-    cuts = rows.agg(*[F.percentile_approx(scale, shares, 10_000) for scale in scaled.values()]).first()
-    cells = [F.size(F.filter(F.array(*map(F.lit, cut or [])), lambda x, at=scale: x < at)) if cut else F.lit(0)
-             for cut, scale in zip(cuts, scaled.values())]
+    kinds, cells = dict(rows.dtypes), 2 ** bits
+    texts = [name for name in dimensions if kinds[name] == "string"]
+    numbers = [name for name in dimensions if kinds[name] != "string"]
+    cuts = {name: _text_cuts(rows, name, cells) for name in texts}
+    if numbers:
+        shares = [i / cells for i in range(1, cells)]
+        cuts |= zip(numbers, rows.agg(*[F.percentile_approx(F.col(name).cast("double"), shares, 10_000) for name in numbers]).first())
+
+    def cell(name: str) -> Column:
+        if not cuts[name]:
+            return F.lit(0)
+        value, ends = F.col(name), F.array(*map(F.lit, cuts[name]))
+        passed = F.filter(ends, lambda x: x <= value) if name in texts else F.filter(ends, lambda x: x < value.cast("double"))
+        return F.when(value.isNull(), 0).otherwise(F.size(passed))
 
     @F.pandas_udf("bigint")
     def place(*columns: pd.Series) -> pd.Series:
         return pd.Series(hilbert_index(np.column_stack(columns), bits))
 
-    return rows.withColumn("curve_index", place(*[F.greatest(F.coalesce(cell, F.lit(0)), F.lit(0)) for cell in cells]))
+    return rows.withColumn("curve_index", place(*map(cell, dimensions)))
 
 
 def curve_shards(rows: DataFrame, dimensions: list[str], ties: list[str], shards: int, bits: int = 5) -> DataFrame:

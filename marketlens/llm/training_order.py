@@ -22,6 +22,8 @@ from marketlens.session import new_output_dir
 from marketlens.sources.sinks import passing_table
 
 ROUNDS = 6
+DOCS_PER_PART = 10_000
+SHARDS_PER_TASK = 16
 
 
 def permuted(places: np.ndarray, total: int, key: int) -> np.ndarray:
@@ -47,11 +49,16 @@ def permuted(places: np.ndarray, total: int, key: int) -> np.ndarray:
 def sequences(docs: DataFrame, tokenizer: str, length: int = 2048, end: int = 1, padding: int = 0) -> DataFrame:
     """Cuts the joined ids of ``docs (doc_id, text)`` into sequences of ``length``.
 
-    Columns: ``part`` and ``place`` (the input partition, and the place in it),
+    Columns: ``part`` and ``place`` (a part of the documents, and the place in it),
     ``ids`` in little-endian integers of the vocabulary's size, ``n_tokens``
     (without padding, which only a part's last sequence has) and ``doc_ids``.
+
+    A document's part follows from its id and text, and parts are read in the order of
+    both, so the sequences are the same however the input is cut into files.
     """
+    parts = max(1, -(-docs.count() // DOCS_PER_PART))
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
+    docs = docs.repartitionById(parts, F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts)).cast("int")).sortWithinPartitions("doc_id", "text")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, place = TaskContext.get().partitionId(), 0
@@ -86,7 +93,7 @@ _ROW = "slot bigint, shard bigint, place_in_shard bigint, ids binary, n_tokens b
 
 
 def training_order(docs: DataFrame, tokenizer: str, key: int, length: int = 2048, shard_slots: int = 4096, path: str | None = None) -> DataFrame:
-    """Writes every sequence of ``docs`` at its slot into shards and reads them back.
+    """Writes every sequence of ``docs`` at its slot into shards and reads them back, as ``read_from`` does.
 
     Columns: slot, shard, place_in_shard, ids, n_tokens, doc_ids, index. Slots run
     from 0 without gaps. A shard is one file of ``shard_slots`` of them, the last
@@ -115,12 +122,21 @@ def training_order(docs: DataFrame, tokenizer: str, key: int, length: int = 2048
 
 
 def write_shards(placed: DataFrame, path: str, shards: int) -> None:
-    """Writes a folder with one file for each of ``shards``; its rows have one size and stand in slot order."""
-    whole = placed.repartitionById(max(1, shards), F.col("shard").cast("int")).sortWithinPartitions("shard", "slot")
+    """Writes a folder with one file for each of ``shards``; its rows have one size and stand in slot order.
+
+    A task writes up to ``SHARDS_PER_TASK`` of them, one after the other.
+    """
+    tasks = max(1, min(shards, max(placed.sparkSession.sparkContext.defaultParallelism, -(-shards // SHARDS_PER_TASK))))
+    task = F.floor(F.col("shard") * tasks / max(1, shards)).cast("int")
+    whole = placed.repartitionById(tasks, task).sortWithinPartitions("shard", "slot")
     whole.write.option("compression", "zstd").partitionBy("shard").parquet(path)
 
 
 def read_from(spark: SparkSession, path: str, slot: int, shard_slots: int = 4096) -> DataFrame:
-    """What training has yet to read once it has read all slots before ``slot``, in order; earlier shards aren't opened."""
+    """What training has yet to read once it has read all slots before ``slot``; earlier shards aren't opened.
+
+    The rows of a shard stand in order, so a reader that opens one shard after the other
+    needs no sort. Spark may return the shards themselves in any order.
+    """
     rows = spark.read.schema(_ROW).parquet(path).where((F.col("shard") >= slot // shard_slots) & (F.col("slot") >= slot))
-    return rows.select("slot", "shard", "place_in_shard", "ids", "n_tokens", "doc_ids", "index").orderBy("slot")
+    return rows.select("slot", "shard", "place_in_shard", "ids", "n_tokens", "doc_ids", "index")

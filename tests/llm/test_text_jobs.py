@@ -132,7 +132,7 @@ def test_tokens_packing_and_training_order_keep_every_id(docs):
         ends = np.cumsum([row.length for row in rows])
         assert [row.offset for row in rows] == [0, *ends[:-1]] and ends[-1] <= 64 and int(ends[-1]).bit_count() == 1
 
-    ordered = training_order.training_order(docs, tokens.vocabulary_path(), key=5, length=32, shard_slots=10).collect()
+    ordered = training_order.training_order(docs, tokens.vocabulary_path(), key=5, length=32, shard_slots=10).orderBy("slot").collect()
     assert [row.slot for row in ordered] == list(range(len(ordered)))
     flat = np.concatenate([np.frombuffer(row.ids, "<u2")[:row.n_tokens] for row in sorted(ordered, key=lambda r: r["index"])])
     assert sorted(flat.tolist()) == sorted(i for ids, n in whole.items() for i in ids * n)
@@ -182,13 +182,20 @@ def test_documents_of_one_subject_meet_across_files(spark):
 
 def test_training_resumes_within_a_shard(docs, tmp_path):
     path = str(tmp_path / "shards")
-    ordered = training_order.training_order(docs, tokens.vocabulary_path(), key=5, length=32, shard_slots=10, path=path).collect()
-    assert training_order.read_from(docs.sparkSession, path, 25, shard_slots=10).collect() == ordered[25:]
+    ordered = training_order.training_order(docs, tokens.vocabulary_path(), key=5, length=32, shard_slots=10, path=path).orderBy("slot").collect()
+    assert training_order.read_from(docs.sparkSession, path, 25, shard_slots=10).orderBy("slot").collect() == ordered[25:]
     for shard in range(-(-len(ordered) // 10)):
         file, = (tmp_path / "shards" / f"shard={shard}").glob("*.parquet")
         assert pq.ParquetFile(file).read(["slot"])["slot"].to_pylist() == [row.slot for row in ordered[10 * shard:10 * shard + 10]]
 
 
+def test_training_order_follows_from_the_key_alone(docs, monkeypatch):
+    monkeypatch.setattr(training_order, "DOCS_PER_PART", 9)
+    orders = [training_order.training_order(cut, tokens.vocabulary_path(), key=5, length=32, shard_slots=10).orderBy("slot").collect()
+              for cut in (docs.coalesce(1), docs.repartition(7))]
+    assert orders[0] == orders[1] and len(orders[0]) > 30
+
+
 @pytest.mark.parametrize("total", [1, 2, 5, 1000, 4097])
 def test_keyed_shuffle_is_a_permutation(total):
     assert sorted(training_order.permuted(np.arange(total), total, 3)) == list(range(total))
@@ -302,6 +309,16 @@ def test_curve_visits_neighbours_and_shards_are_even(docs):
     assert all(sorted(own) == list(range(len(own))) for own in slots.values())
 
 
+def test_curve_tells_addresses_apart_by_their_whole_text(spark):
+    sites = [f"https://www.example.org/{i:03d}" for i in range(64)]
+    rows = spark.createDataFrame([(site, i % 3) for i, site in enumerate(sites * 2)] + [(None, 0), (sites[0], None)], "url string, size int")
+    places = collections.defaultdict(set)
+    for row in sharding.curve_order(rows.withColumn("size", F.lit(1)), ["url", "size"]).collect():
+        places[row.curve_index].add(row.url)
+    assert sorted(sorted(urls - {None}) for urls in places.values()) == [sites[i:i + 2] for i in range(0, 64, 2)]
+    assert sharding.curve_shards(rows, ["url", "size"], ["url"], 4).count() == 130
+
+
 def test_pipeline_stages_keep_columns_of_any_name(spark, tmp_path):
     passage = prose(77, 40)
     texts = [prose(i, 60) for i in range(12)] + [passage, None, ""]
