@@ -23,7 +23,7 @@ from marketlens.sources.sinks import passing_table
 
 ROUNDS = 6
 DOCS_PER_PART = 10_000
-SHARDS_PER_TASK = 16
+SHARDS_PER_TASK = 4
 
 
 def permuted(places: np.ndarray, total: int, key: int) -> np.ndarray:
@@ -126,9 +126,8 @@ def write_shards(placed: DataFrame, path: str, shards: int) -> None:
 
     A task writes up to ``SHARDS_PER_TASK`` of them, one after the other.
     """
-    tasks = max(1, min(shards, max(placed.sparkSession.sparkContext.defaultParallelism, -(-shards // SHARDS_PER_TASK))))
-    task = F.floor(F.col("shard") * tasks / max(1, shards)).cast("int")
-    whole = placed.repartitionById(tasks, task).sortWithinPartitions("shard", "slot")
+    task = F.floor(F.col("shard") / SHARDS_PER_TASK).cast("int")
+    whole = placed.repartitionById(max(1, -(-shards // SHARDS_PER_TASK)), task).sortWithinPartitions("shard", "slot")
     whole.write.option("compression", "zstd").partitionBy("shard").parquet(path)
 
 
