@@ -61,7 +61,7 @@ def read_back(examples: DataFrame) -> DataFrame:
 
     def turn(x: Column) -> Column:
         line = F.substring_index(x, "\n", 1)
-        name = F.regexp_extract(line, f"^{START}(.*)>$", 1)
+        name = F.regexp_extract(line, f"(?s)^{START}(.*)>$", 1)
         role = F.array_join(F.transform(F.split(name, r"\\\\"), lambda y: F.replace(y, F.lit("\\n"), F.lit("\n"))), "\\")
         return F.struct(role.alias("role"), unescaped(F.substr(x, F.length(line) + 2)).alias("text"))
 

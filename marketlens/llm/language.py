@@ -108,12 +108,13 @@ def learn_profiles(docs: DataFrame) -> Profiles:
     return Profiles([rows[i].lang for i in known], vectors[known] / length[known, None])
 
 
-def identify(docs: DataFrame, profiles: Profiles) -> DataFrame:
+def identify(docs: DataFrame, profiles: Profiles, remembered: int = 1_000_000) -> DataFrame:
     """``docs`` with ``lang_pred``, the language with the nearest profile, and ``lang_score``, the cosine (0 to 1).
 
     A null text, and one without letters, gets ``und`` and 0, as does every text
     if there are no profiles. Equal cosines go to the first language by name.
-    Older columns of these names are replaced. The whole text counts.
+    Older columns of these names are replaced. The whole text counts. A task keeps the
+    products of about ``remembered`` trigrams with the profiles for later texts.
     """
     docs = docs.drop("lang_pred", "lang_score")
     shared = docs.sparkSession.sparkContext.broadcast(profiles)
@@ -125,6 +126,8 @@ def identify(docs: DataFrame, profiles: Profiles) -> DataFrame:
         for batch in chunks(batches):
             text, gram, count = trigrams(batch["text"])
             new = np.setdiff1d(gram, known)
+            if len(known) + len(new) > remembered:  # start anew with the trigrams of this batch
+                known, nearness, new = known[:0], nearness[:0], np.unique(gram)
             if len(new):  # a text's product with a profile is the sum of its trigrams' products
                 more = [_bound(new[i:i + 2000]) @ vectors.T for i in range(0, len(new), 2000)]
                 known, nearness = np.concatenate((known, new)), np.concatenate((nearness, *more))
