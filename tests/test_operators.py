@@ -9,7 +9,7 @@ from marketlens.operators.dedup import first_per_key
 from marketlens.operators.ordering import seeded_sample
 from marketlens.plans import exploration
 from marketlens.sources import pages
-from marketlens.streaming.reviews import committed
+from marketlens.streaming.reviews import written_rows
 
 
 def test_first_row_of_each_key_keeps_its_own_nulls(spark):
@@ -51,9 +51,8 @@ def test_box_stats_leave_outliers_outside_the_whiskers(spark):
     assert (row.q1, row.median, row.q3, row.lower_whisker, row.upper_whisker, row.outliers) == (2, 3, 4, 1, 4, 1)
 
 
-def test_a_broken_commit_folder_is_an_error_and_a_missing_one_is_empty(spark, tmp_path):
-    assert committed(spark, str(tmp_path / "none"), "a int").count() == 0
-    (tmp_path / "commits").mkdir()
-    (tmp_path / "commits" / "part-0.parquet").write_text("not a table, made up for this test")
+def test_a_broken_stream_table_is_an_error_and_a_missing_one_is_empty(spark, tmp_path):
+    assert written_rows(spark, str(tmp_path / "none"), "a int", ["a"]).count() == 0
+    (tmp_path / "part-0.parquet").write_text("not a table, made up for this test")
     with pytest.raises(Exception):
-        committed(spark, str(tmp_path), "a int").count()
+        written_rows(spark, str(tmp_path), "a int", ["a"]).count()
