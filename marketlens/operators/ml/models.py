@@ -174,18 +174,21 @@ def mean_and_pop_std(values: list[float]) -> tuple[float, float]:
 
 
 def leaderboard(folds: list[Fold], task: str, models: list[str]) -> list[tuple]:
-    """(task, model, score_mean, score_std, error, is_best); the first of equal bests wins."""
+    """(task, model, score_mean, score_std, error, is_best, other_mean); the first of equal bests wins.
+
+    Models compete by weighted F1 or R-squared; ``other_mean`` is their mean accuracy or RMSE.
+    """
     classification = task == "classification"
     rows = []
     for name in models:
         try:
-            scores = [s[2] for s in fold_scores(folds, name, classification)]
+            _, others, scores = zip(*fold_scores(folds, name, classification))
             if any(s is None for s in scores):
                 raise ValueError("score undefined on a fold")
             mean, std = mean_and_pop_std(scores)
-            rows.append([task, name, mean, std, None, False])
+            rows.append([task, name, mean, std, None, False, statistics.fmean(others)])
         except Exception as exc:
-            rows.append([task, name, None, None, f"{type(exc).__name__}: {exc}", False])
+            rows.append([task, name, None, None, f"{type(exc).__name__}: {exc}", False, None])
     scored = [r for r in rows if r[4] is None]
     if scored:
         best = max(scored, key=lambda r: r[2])

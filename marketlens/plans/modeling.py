@@ -18,6 +18,7 @@ from marketlens.operators import stats as ST
 from marketlens.operators.ml import category_models as CM
 from marketlens.operators.ml import features as FT
 from marketlens.operators.ml import models as MD
+from marketlens.operators.ml import report as RP
 from marketlens.operators.ml.bundle import load_bundle, save_bundle, scoring_pipeline
 from marketlens.operators.ml.metrics import classification_report, regression_report
 from marketlens.operators.split import assign_split
@@ -234,7 +235,7 @@ def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LEADERBOARD_SCHEMA = ("task string, model string, score_mean double, score_std double, error string, "
-                      "is_best boolean")
+                      "is_best boolean, other_mean double")
 
 
 def task_leaderboard(task: Task, folds=None) -> list[tuple]:
@@ -251,7 +252,7 @@ def task_leaderboard(task: Task, folds=None) -> list[tuple]:
 def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = task_leaderboard(popularity_task(spark, data_dir, store=True))
     rows += task_leaderboard(rating_task(spark, data_dir, store=True))
-    return spark.createDataFrame(rows, LEADERBOARD_SCHEMA)
+    return spark.createDataFrame(rows, LEADERBOARD_SCHEMA).drop("other_mean")
 
 
 TRIALS_SCHEMA = "trial int, params map<string,double>, score double, is_best boolean"
@@ -274,6 +275,7 @@ def tune_hyperparameters(spark: SparkSession, data_dir: str, family: str = "fore
 
 @dataclass
 class TrainingResult:
+    task: Task
     model_name: str
     params: dict
     bundle: str
@@ -321,7 +323,7 @@ def train_and_store(spark: SparkSession, task: Task, trials: int = 30) -> Traini
                 leaderboard=spark.createDataFrame(board, LEADERBOARD_SCHEMA),
                 trials=spark.createDataFrame(results, TRIALS_SCHEMA))
     check_reloaded(folder, steps, model, task.rows.where(F.col("split") == "test"))
-    return TrainingResult(best, params, folder, report, board, results, steps, model)
+    return TrainingResult(task, best, params, folder, report, board, results, steps, model)
 
 
 def check_reloaded(folder: str, steps: FT.FeatureSteps, model, rows: DataFrame) -> None:
@@ -341,6 +343,35 @@ def rating_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
     return train_and_store(spark, rating_task(spark, data_dir, store=True)).report
 
 
+def store_model_report(spark: SparkSession, runs: list[TrainingResult]) -> DataFrame:
+    """One table of what the training runs found, stored beside their models.
+
+    For each run: how the models compared, every trial of the search, quality on
+    held-out rows, the features the stored model relies on, and each numeric
+    feature's correlation with the target. Error messages of failed models are in
+    the ``leaderboard`` table of the run's model folder.
+    """
+    rows = []
+    for run in runs:
+        task = run.task
+        name, metrics = ("popularity", ("accuracy", "weighted_f1")) if task.classification else ("rating", ("rmse", "r2"))
+        sections = {
+            "comparison": RP.comparison_rows(run.leaderboard, metrics),
+            "tuning": RP.tuning_rows(run.trials),
+            "quality": [(row.split, metric, row[metric]) for row in run.report.collect() for metric in metrics],
+            "importance": RP.importance_rows(run.steps, run.model),
+            "leakage": RP.leakage_rows(run.steps, task.train)}
+        rows += [(name, section, *entry) for section, entries in sections.items() for entry in entries]
+    return store_parquet(spark, spark.createDataFrame(rows, RP.REPORT_SCHEMA).coalesce(1), "model_report", publish=True)
+
+
+def model_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the popularity and the rating model and report on both in one table."""
+    split = split_rows(spark, data_dir, store=True)
+    return store_model_report(spark, [train_and_store(spark, task)
+                                      for task in (popularity_task_on(split), rating_task_on(split))])
+
+
 def model_save_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and store the popularity bundle, reload it, and score the test split both ways."""
     task = popularity_task(spark, data_dir, store=True)
