@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -72,11 +74,21 @@ def _unpacked(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return table["vec_id"].to_numpy(), vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
 
 
-def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, reach: float = 1.0, shard_rows: int = 100_000, block_rows: int = 20_000) -> DataFrame:
+def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, bool, pa.RecordBatch]]:
+    """Pieces of sorted batches that hold either vectors or queries of a single shard."""
+    for batch in batches:
+        marks = np.column_stack([batch[name].to_numpy(zero_copy_only=False).astype(np.int64) for name in ("size", "shard", "asks")])
+        starts = np.flatnonzero(np.concatenate(([len(marks) > 0], (marks[1:] != marks[:-1]).any(axis=1))))
+        for start, end in zip(starts, [*starts[1:], len(marks)]):
+            yield tuple(marks[start, :2]), bool(marks[start, 2]), batch.slice(start, end - start)
+
+
+def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, reach: float = 1.0, shard_rows: int = 100_000) -> DataFrame:
     """The ``k`` vectors nearest to each query by cosine: query_id, rank (from 1), vec_id, score.
 
-    Both tables have vec_id and embedding. Every shard of ``vectors`` meets every
-    block of ``queries``; each pair is one task's work, of bounded size. A subtree
+    Both tables have vec_id and embedding. A shard's vectors reach their task ahead
+    of the queries: the tree is built once, and the queries pass it batch by batch, so
+    a task holds one shard and one batch however many queries there are. A subtree
     is skipped if it lies farther off than ``reach`` times the k-th best distance
     so far: 1 gives the exact result, less is faster and may miss some.
 
@@ -85,35 +97,38 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, reach: float = 1
     hold null or non-finite components take no part, and only vectors of the same
     length are compared.
     """
-    spark = vectors.sparkSession
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("embedding", lambda x: x != 0)
 
     def usable(table: DataFrame) -> DataFrame:
-        return table.select("vec_id", "embedding").where(F.col("vec_id").isNotNull() & finite).withColumn("size", F.size("embedding"))
-
-    def parts(table: DataFrame, rows: int, least: int) -> int:
-        return max(least, -(-table.count() // rows))
-
-    shards = parts(vectors, shard_rows, spark.sparkContext.defaultParallelism)
-    blocks = parts(queries, block_rows, 1)
-    held = (usable(vectors).withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int"))
-            .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))))
-    asked = (usable(queries).distinct().withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int"))
-             .withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))))
-
-    def search(own: pa.Table, other: pa.Table) -> pa.Table:
-        names = ["query_id", "vec_id", "score"]
-        if not own.num_rows or not other.num_rows:
-            return pa.table([pa.array([], pa.int64()), pa.array([], pa.int64()), pa.array([], pa.float64())], names)
-        (ids, values), (query_ids, query_values) = _unpacked(own), _unpacked(other)
-        whole = np.unique(np.column_stack((ids.view(np.float64), values)).view(np.uint64), axis=0, return_index=True)[1]
-        near, score = VantageTree(ids[whole], values[whole]).search(query_ids, query_values, k, reach)
-        found = score > -np.inf
-        return pa.table([np.repeat(query_ids, found.sum(axis=1)), near[found], score[found]], names)
-
-    keys = "size", "shard", "block"
-    found = (held.groupBy(*keys).cogroup(asked.groupBy(*keys))
-             .applyInArrow(search, "query_id bigint, vec_id bigint, score double"))
+        return table.select("vec_id", "embedding").where(F.col("vec_id").isNotNull() & finite)
+
+    shards = max(vectors.sparkSession.sparkContext.defaultParallelism, -(-vectors.count() // shard_rows))
+    held = usable(vectors).select("*", F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int").alias("shard"), F.lit(False).alias("asks"))
+    asked = usable(queries).distinct().select("*", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"), F.lit(True).alias("asks"))
+    placed = (held.unionByName(asked).withColumn("size", F.size("embedding"))
+              .repartitionById(shards, "shard").sortWithinPartitions("size", "shard", "asks"))
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        present, own, tree = None, [], None
+        for shard, asks, piece in _stretches(batches):
+            if shard != present:
+                present, own, tree = shard, [], None
+            if not asks:
+                own.append(piece)
+                continue
+            if tree is None:
+                if not own:
+                    continue
+                ids, values = _unpacked(pa.Table.from_batches(own))
+                whole = np.unique(np.column_stack((ids.view(np.float64), values)).view(np.uint64), axis=0, return_index=True)[1]
+                own, tree = [], VantageTree(ids[whole], values[whole])
+            query_ids, query_values = _unpacked(pa.Table.from_batches([piece]))
+            near, score = tree.search(query_ids, query_values, k, reach)
+            found = score > -np.inf
+            yield pa.RecordBatch.from_arrays([pa.array(np.repeat(query_ids, found.sum(axis=1))), pa.array(near[found]), pa.array(score[found])],
+                                             ["query_id", "vec_id", "score"])
+
+    found = placed.mapInArrow(search, "query_id bigint, vec_id bigint, score double")
     best = F.slice(F.sort_array(F.collect_list(F.struct((-F.col("score")).alias("order"), "vec_id", "score"))), 1, k)
     return (found.groupBy("query_id").agg(best.alias("best")).select("query_id", F.posexplode("best").alias("rank", "found"))
             .select("query_id", (F.col("rank") + 1).alias("rank"), "found.vec_id", "found.score"))
