@@ -122,3 +122,17 @@ def test_column_profile_counts_match_pandas(spark, folder):
             assert r.zeros == int((x == 0).sum()), c
             assert r.negatives == int((x < 0).sum()), c
         assert ("constant" in r.alerts) == (r.distinct == 1), c
+
+
+def test_column_profile_counts_long_texts_and_repeated_rows(spark):
+    long = "word " * 40
+    rows = [(i, text, [text] if text else None, n) for i, (text, n) in enumerate(
+        [(long + "a", 1), (long + "b", 1), (long + "b", 2), (long + "b", 2), ("short", 0), ("", 0), (None, None), (None, None)])]
+    table = spark.createDataFrame(rows, "_row_id bigint, text string, `a.list` array<string>, n bigint")
+    got = {r.column_name: r for r in PR.column_profile(table).collect()}
+    assert [got["text"][c] for c in ("distinct", "missing", "most_frequent", "most_frequent_count")] == [4, 2, long + "b", 3]
+    assert [got["a.list"][c] for c in ("distinct", "missing", "most_frequent_count")] == [3, 3, 3]
+    assert got["a.list"].most_frequent == f'["{long}b"]'
+    assert got["n"].distinct == 3 and {r.duplicate_rows for r in got.values()} == {2}
+    empty = PR.column_profile(table.limit(0)).collect()
+    assert [(r.distinct, r.most_frequent, r.duplicate_rows) for r in empty] == [(0, None, 0)] * 3
