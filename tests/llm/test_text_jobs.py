@@ -254,6 +254,15 @@ def test_nearest_vectors_match_brute_force(spark):
         assert got[query] == [int(i) for i in np.lexsort((np.arange(720), -near)) if i != query][:5]
 
 
+@pytest.mark.parametrize("largest", [0, 65_535, 2**24 - 1, 2**24, 2**32 - 1, 2**32, 2**40])
+def test_word_numbers_of_any_size_are_kept(largest):
+    numbers = np.array([0, largest // 3, largest, 7 % (largest + 1)])
+    data = context_mixing._packed(numbers)
+    assert context_mixing._unpacked(memoryview(data)).tolist() == numbers.tolist()
+    assert largest >= 2**24 or len(data) == 1 + 3 * len(numbers)
+    assert len(context_mixing._unpacked(memoryview(context_mixing._packed(numbers[:0])))) == 0
+
+
 def test_queries_pass_trees_in_small_batches_and_a_shorter_reach_finds_most(spark):
     rng = np.random.default_rng(5)
     values = rng.normal(size=(40, 8))[rng.integers(0, 40, 3000)] + rng.normal(size=(3000, 8)) / 4
