@@ -162,3 +162,9 @@ def test_language_and_analysis(spark, data):
         assert _close(r.compound, exp), (r, c)
         label = "positive" if exp >= 0.05 else "negative" if exp <= -0.05 else "neutral"
         assert r.sentiment_label == label
+
+
+def test_scoring_reads_texts_once_and_never_shuffles_them(spark, small_dir):
+    for job in (RV.flat_review_scores,):
+        plan = job(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+        assert "Window" not in plan and "Generate" not in plan and "first(review_text" not in plan, job.__name__
