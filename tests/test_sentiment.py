@@ -165,6 +165,6 @@ def test_language_and_analysis(spark, data):
 
 
 def test_scoring_reads_texts_once_and_never_shuffles_them(spark, small_dir):
-    for job in (RV.flat_review_scores, RV.analyze_text, RV.polarity_sentiment, RV.valence_sentiment):
+    for job in (RV.flat_review_scores, RV.analyze_text, RV.polarity_sentiment, RV.valence_sentiment, RV.detect_language):
         plan = job(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
         assert "Window" not in plan and "Generate" not in plan and "first(review_text" not in plan, job.__name__
