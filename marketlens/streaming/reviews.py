@@ -12,8 +12,7 @@ point neither loses nor repeats a review.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -48,23 +47,16 @@ def written_rows(spark: SparkSession, table: str, schema: str, key: list[str]) -
         return spark.createDataFrame([], schema)
 
 
-@contextmanager
-def _scored(batch: DataFrame, lexicon: DataFrame, language_words: DataFrame) -> Iterator[DataFrame]:
-    """A micro-batch with its scores, kept while in use so that its source and state are read once."""
-    batch = batch.persist()
-    try:
-        scored = SE.analyze_text(batch, ["review_id"], "review_text", lexicon, language_words)
-        yield batch.select("review_id", "app_name", "posted_at").join(scored, "review_id")
-    finally:
-        batch.unpersist()
+def _scored(batch: DataFrame, lexicon: DataFrame, language_words: DataFrame) -> DataFrame:
+    """A micro-batch with its scores, which take one pass over it."""
+    return SE.analyze_text(batch, ["review_id", "app_name", "posted_at"], "review_text", lexicon, language_words)
 
 
 def score_reviews(stream: DataFrame, table: str, checkpoint: str, lexicon: DataFrame,
                   language_words: DataFrame, available_now: bool = True):
     """Start the scoring stream; scored rows are appended to ``table``."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        with _scored(batch, lexicon, language_words) as rows:
-            rows.select(*SCORE_COLUMNS).write.mode("append").parquet(table)
+        _scored(batch, lexicon, language_words).select(*SCORE_COLUMNS).write.mode("append").parquet(table)
 
     writer = first_arrivals(stream).writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -81,13 +73,17 @@ def scored_reviews(spark: SparkSession, table: str) -> DataFrame:
 
 
 def count_labels(stream: DataFrame, table: str, checkpoint: str, lexicon: DataFrame,
-                 language_words: DataFrame, available_now: bool = True):
-    """Start the running-count stream: each batch appends what it adds to the count of each app and label."""
+                 language_words: DataFrame, available_now: bool = True, fold_every: int = 20):
+    """Start the running-count stream: each batch appends what it adds to the count of each app and label.
+
+    Every ``fold_every`` batches the counts are folded, so a read never sums more batches than that.
+    """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        with _scored(batch, lexicon, language_words) as rows:
-            added = rows.groupBy("app_name", "sentiment_label").agg(
-                F.count(F.lit(1)).alias("reviews"), F.max("posted_at").alias("last_posted_at"))
-            added.withColumn("batch", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(table)
+        added = _scored(batch, lexicon, language_words).groupBy("app_name", "sentiment_label").agg(
+            F.count(F.lit(1)).alias("reviews"), F.max("posted_at").alias("last_posted_at"))
+        commit_batch(added, table, batch_id)
+        if batch_id % fold_every == fold_every - 1:
+            fold_counts(batch.sparkSession, table, batch_id)
 
     writer = first_arrivals(stream).writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -97,8 +93,27 @@ def count_labels(stream: DataFrame, table: str, checkpoint: str, lexicon: DataFr
 COUNTS_SCHEMA = "batch bigint, app_name string, sentiment_label string, reviews bigint, last_posted_at timestamp"
 
 
+FOLDS_SCHEMA = "batch bigint, path string"
+
+
+def commit_batch(added: DataFrame, table: str, batch_id: int) -> None:
+    """Append what a batch adds to the counts."""
+    added.withColumn("batch", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(table)
+
+
+def fold_counts(spark: SparkSession, table: str, batch_id: int) -> None:
+    """Store the counts up to ``batch_id``, the last batch, as the table that readers start from."""
+    path = f"{table}_folded/{batch_id}-{uuid.uuid4().hex}"
+    current_counts(spark, table).write.parquet(path)
+    spark.createDataFrame([(batch_id, path)], FOLDS_SCHEMA).coalesce(1).write.mode("append").parquet(f"{table}_folds")
+
+
 def current_counts(spark: SparkSession, table: str) -> DataFrame:
-    """The counts after the last batch."""
+    """The counts after the last batch: those folded last and what later batches added."""
     added = written_rows(spark, table, COUNTS_SCHEMA, ["batch", "app_name", "sentiment_label"])
+    last = written_rows(spark, f"{table}_folds", FOLDS_SCHEMA, ["batch", "path"]).orderBy(F.desc("batch"), "path").first()
+    if last:
+        folded = spark.read.parquet(last.path).withColumn("batch", F.lit(last.batch))
+        added = added.where(F.col("batch") > last.batch).unionByName(folded)
     return added.groupBy("app_name", "sentiment_label").agg(
         F.sum("reviews").cast("bigint").alias("reviews"), F.max("last_posted_at").alias("last_posted_at"))
