@@ -95,3 +95,26 @@ def test_similar_documents_are_the_true_nearest(spark):
         assert [row.rank for row in rows] == list(range(1, len(rows) + 1)) and len({row.similar_row_id for row in rows} - {i}) == len(rows) <= 10
         for row in rows:
             assert row.similarity == pytest.approx(cosine(i, row.similar_row_id)) and row.similarity > 0
+
+
+def test_no_pair_of_followers_is_left_out(spark):
+    draw = random.Random(5)
+    docs = [Counter(f"word{int(draw.triangular(0, 30, 4))}" for _ in range(draw.randint(4, 20))) for _ in range(500)]
+    docs += [docs[7]] * 30
+    used = Counter(term for doc in docs for term in doc)
+    bow = spark.createDataFrame([(i, term, n, used[term]) for i, doc in enumerate(docs) for term, n in doc.items()], "_row_id long, term string, count long, df long")
+    terms = sorted(used)
+    vectors = np.array([[doc[term] * math.log(len(docs) / used[term]) for term in terms] for doc in docs])
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    likeness = (vectors @ vectors.T).round(9)
+    np.fill_diagonal(likeness, -1)
+    # With one leader for all, their followers fill many parts.
+    found = similar_documents(bow, len(docs), one_in=10**9, part_size=60).orderBy("_row_id", "rank").collect()
+    assert len(found) == 10 * len(docs)
+    for i in range(len(docs)):
+        own = found[10 * i:10 * i + 10]
+        assert [row.similarity for row in own] == pytest.approx(sorted(likeness[i], reverse=True)[:10])
+    assert [row.similar_row_id for row in found if row._row_id == 529] == [7, *range(500, 509)]
+    assert [row.similar_row_id for row in found if row._row_id == 7] == [*range(500, 510)]
+    few = similar_documents(bow, len(docs), one_in=20, part_size=60).agg({"similarity": "sum"}).first()[0]
+    assert few >= 0.95 * np.sort(likeness, axis=1)[:, -10:].sum()
