@@ -78,6 +78,13 @@ def test_refreshed_catalog_equals_a_clean_run_after_every_load(spark, small_dir,
     assert max(row[3] for row in before) > 0
 
 
+def test_a_load_stores_only_its_own_listings(spark, small_dir):
+    listings, state = tables.listings(spark, small_dir), new_output_dir(spark, "refresh_test")
+    R.refresh_catalog(spark, listings, state)
+    for load in R.loads(spark, state).collect():
+        assert spark.read.parquet(load.catalog).count() <= load.rows_loaded
+
+
 def test_exact_quantiles_are_those_of_sorted_values(spark):
     draw = random.Random(1)
     groups = {"a": [draw.randint(0, 9) for _ in range(501)], "b": [draw.random() for _ in range(1000)], "c": [4.0], "d": [1.0, None, 2.0]}
