@@ -384,3 +384,18 @@ def test_empty_tables_give_empty_results(spark, docs):
                    training_order.training_order(none, tokens.vocabulary_path(), key=1), sharding.curve_shards(none, ["doc_id"], ["doc_id"], 4),
                    context_mixing.score_texts(none.selectExpr("doc_id", "text", "true as learn"))):
         assert result.count() == 0
+
+
+def test_spelling_is_learned_from_every_word(spark):
+    draw = random.Random(3)
+    words = sorted({"".join(draw.choice("abcdefgh") for _ in range(draw.randint(2, 9))) for _ in range(30_000)})
+    spelled = pa.array(words)
+    _, bit, _, slots = context_mixing._bits(spelled)
+    counts = np.zeros((2, len(context_mixing.ORDERS) * context_mixing.SLOTS))
+    for row in slots:
+        np.add.at(counts[1], row, bit)
+        np.add.at(counts[0], row, 1 - bit)
+    mixer = context_mixing.learn_mixer(spark.createDataFrame([(w,) for w in words], "word string"), counts, rounds=6)
+    evidence, equal = context_mixing.left_out(counts), np.full((32, 4), 1 / 4)
+    before, after = (np.abs(context_mixing.slopes(spelled, evidence, weights)[:, :4]).max() for weights in (equal, mixer.weights))
+    assert len(words) > 20_000 and after < before / 20
