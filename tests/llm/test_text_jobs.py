@@ -111,6 +111,22 @@ def test_components_follow_long_chains(spark):
     assert found == {i: 0 for i in range(41)} | {100: 100, 101: 100}
 
 
+def test_tokens_of_pieces_that_end_in_any_white_space():
+    draw = random.Random(3)
+    parts = [" ", "  ", "\u3000", "\xa0", "\u2028", "\x1c", "\n", "a", "é", "ス", "日本", "<", "<|", "word", "'s", "."]
+    texts = ["".join(draw.choices(parts, k=30)) for _ in range(300)]
+    reference = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    ids, counts = tokens.Tokenizer(tokens.vocabulary_path()).encode(pa.array(texts))
+    assert [part.tolist() for part in np.split(ids, np.cumsum(counts)[:-1])] == [reference.encode(text, add_special_tokens=False).ids for text in texts]
+
+
+def test_tokens_are_counted_in_any_number_of_documents():
+    for documents in (1, 90_000):  # their numbers times the vocabulary need 16 and more than 32 bits
+        doc, token, count = packing._terms(np.tile(np.array([49_999, 7, 7], np.uint16), documents), np.full(documents, 3), 50_000)
+        assert (doc == np.repeat(np.arange(documents), 2)).all()
+        assert (token == np.tile([7, 49_999], documents)).all() and (count == np.tile([2, 1], documents)).all()
+
+
 def test_tokens_packing_and_training_order_keep_every_id(docs):
     reference = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     parts = [" ", "  ", "\n", "a", "the", "é", "　", "'s", "12", "!?", "\t", "😀", "<|endoftext|>", "\x85"]
