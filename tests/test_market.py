@@ -9,6 +9,7 @@ import pytest
 
 from marketlens.operators.ml.category_models import category_model_report, fit_category_models, predict
 from marketlens.operators.ml.segments import assign, fit_segments, segment_profiles
+from marketlens.operators import similarity
 from marketlens.operators.similarity import similar_documents
 from marketlens.sources.sinks import store_parquet
 
@@ -118,3 +119,13 @@ def test_no_pair_of_followers_is_left_out(spark):
     assert [row.similar_row_id for row in found if row._row_id == 7] == [*range(500, 510)]
     few = similar_documents(bow, len(docs), one_in=20, part_size=60).agg({"similarity": "sum"}).first()[0]
     assert few >= 0.95 * np.sort(likeness, axis=1)[:, -10:].sum()
+
+
+def test_groups_of_followers_get_numbers_for_terms_and_weights(spark, monkeypatch):
+    # Terms and weights as such would be sent to every group of a text.
+    sent, follow = [], similarity._follow
+    monkeypatch.setattr(similarity, "_follow", lambda *args: sent.append(follow(*args)) or sent[-1])
+    bow = [(i, f"word{(i + j) % 7}", 1 + j % 2, 9) for i in range(20) for j in range(1 + i % 4)]
+    similar_documents(spark.createDataFrame(bow, "_row_id long, term string, count long, df long"), 20).collect()
+    assert dict(sent[0].dtypes) == {"_row_id": "bigint", "entries": "array<int>", "leaders": "array<int>"}
+    assert len({entry for row in sent[0].collect() for entry in row.entries}) == len({entry[1:3] for entry in bow})
