@@ -109,6 +109,14 @@ def test_fit_partitions_follow_size():
     assert MD.fit_partitions(MD.ROWS_PER_FIT_PARTITION + 1) == 2
 
 
+def test_a_lone_fit_spreads_over_the_cluster(spark):
+    assert [MD.fit_partitions(rows, alone=True) for rows in (0, 10_000, 10_001, 10**6, 10**7)] == [1, 1, 2, 12, 50]
+    rows = spark.range(25_000).withColumnRenamed("id", "_row_id")
+    spread = MD.fit_input(rows, alone=True)
+    assert spread.rdd.getNumPartitions() == 3 and spread.count() == 25_000
+    assert MD.fit_input(rows).rdd.getNumPartitions() == 1
+
+
 def _toy_rows(spark):
     # Made-up listings: the class follows the score, the kind adds a level with a null.
     rows = []
